@@ -19,7 +19,7 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WS = "[ \\t\\n\\r]*"
@@ -35,36 +35,58 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 LINE_TYPE = "array<struct<line_no:int,product_id:bigint,quantity:int>>"
 
 
-def parse_basket(basket: Column) -> Column:
-    """A struct ``(error string, lines array<struct<line_no, product_id, quantity>>)``.
+def parse_baskets(df: DataFrame, basket: str = "basket") -> DataFrame:
+    """Add ``basket_error`` (string) and ``basket_lines`` (array of line structs).
 
-    ``error`` is null for a readable basket with at least one line; then
-    ``lines`` holds its lines. Otherwise ``error`` is ``no_lines`` or
-    ``bad_basket`` and ``lines`` is null.
+    ``basket_error`` is null for a readable basket with at least one line;
+    then ``basket_lines`` holds ``(line_no, product_id, quantity)`` structs.
+    Otherwise it is ``no_lines`` or ``bad_basket`` and ``basket_lines`` is
+    null. Each step is its own projection so every intermediate array is
+    computed once per row.
     """
+    text = F.col(basket)
     entry = F.lit(BASKET_ENTRY)
-    keys = F.regexp_extract_all(basket, entry, F.lit(1))
-    values = F.regexp_extract_all(basket, entry, F.lit(2))
+    step1 = df.withColumns(
+        {
+            "_keys": F.regexp_extract_all(text, entry, F.lit(1)),
+            "_values": F.regexp_extract_all(text, entry, F.lit(2)),
+            "_shape_ok": text.rlike(BASKET_SHAPE),
+        }
+    )
     # (key length, key, -position, value): sorting puts a key's last value first.
-    tagged = F.transform(
-        keys,
-        lambda k, i: F.struct(
-            F.length(k).alias("klen"),
-            k.alias("key"),
-            (-i).alias("neg_pos"),
-            F.element_at(values, i + 1).alias("value"),
+    step2 = step1.withColumn(
+        "_ordered",
+        F.array_sort(
+            F.transform(
+                F.col("_keys"),
+                lambda k, i: F.struct(
+                    F.length(k).alias("klen"),
+                    k.alias("key"),
+                    (-i).alias("neg_pos"),
+                    F.element_at(F.col("_values"), i + 1).alias("value"),
+                ),
+            )
+        ),
+    )
+    step3 = step2.withColumn(
+        "_latest",
+        F.filter(
+            F.col("_ordered"),
+            lambda e, i: F.coalesce(e["key"] != F.get(F.col("_ordered"), i - 1)["key"], F.lit(True)),
         ),
     )
-    ordered = F.array_sort(tagged)
-    latest = F.filter(ordered, lambda e, i: F.coalesce(e["key"] != F.get(ordered, i - 1)["key"], F.lit(True)))
-    lines = F.transform(
-        latest,
-        lambda e, i: F.struct(
-            (i + 1).cast("int").alias("line_no"),
-            F.regexp_replace(e["key"], "^0+(?=[0-9])", "").try_cast("bigint").alias("product_id"),
-            F.round(e["value"].try_cast("decimal(38,18)"), 0).alias("amount"),
+    step4 = step3.withColumn(
+        "_lines",
+        F.transform(
+            F.col("_latest"),
+            lambda e, i: F.struct(
+                (i + 1).cast("int").alias("line_no"),
+                F.regexp_replace(e["key"], "^0+(?=[0-9])", "").try_cast("bigint").alias("product_id"),
+                F.round(e["value"].try_cast("decimal(38,18)"), 0).alias("amount"),
+            ),
         ),
     )
+    lines = F.col("_lines")
     ids_bad = F.exists(lines, lambda ln: ln["product_id"].isNull())
     aliased = F.size(F.array_distinct(F.transform(lines, lambda ln: ln["product_id"]))) < F.size(lines)
     amount_bad = F.exists(
@@ -72,11 +94,12 @@ def parse_basket(basket: Column) -> Column:
         lambda ln: ln["amount"].isNull() | (ln["amount"] < F.lit(INT_MIN)) | (ln["amount"] > F.lit(INT_MAX)),
     )
     error = (
-        F.when(basket.isNull(), F.lit("no_lines"))
-        .when(~basket.rlike(BASKET_SHAPE), F.lit("bad_basket"))
-        .when(F.size(keys) == 0, F.lit("no_lines"))
+        F.when(text.isNull(), F.lit("no_lines"))
+        .when(~F.col("_shape_ok"), F.lit("bad_basket"))
+        .when(F.size(F.col("_keys")) == 0, F.lit("no_lines"))
         .when(ids_bad | aliased | amount_bad, F.lit("bad_basket"))
     )
+    step5 = step4.withColumn("basket_error", error)
     typed = F.transform(
         lines,
         lambda ln: F.struct(
@@ -85,4 +108,6 @@ def parse_basket(basket: Column) -> Column:
             ln["amount"].cast("int").alias("quantity"),
         ),
     )
-    return F.struct(error.alias("error"), F.when(error.isNull(), typed).alias("lines"))
+    return step5.withColumn("basket_lines", F.when(F.col("basket_error").isNull(), typed)).drop(
+        "_keys", "_values", "_shape_ok", "_ordered", "_latest", "_lines"
+    )

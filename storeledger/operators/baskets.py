@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.baskets import parse_basket
+from storeledger.functions.baskets import parse_baskets
 from storeledger.operators.runtime import bounded_broadcast
 
 
@@ -15,12 +15,12 @@ def explode_baskets(requests: DataFrame, keep=()) -> DataFrame:
     Columns: ``request_id, line_no, product_id, quantity, error`` plus any
     request columns named in ``keep``. Error rows have null line fields.
     """
-    parsed = requests.select("request_id", *keep, parse_basket(F.col("basket")).alias("_b"))
+    parsed = parse_baskets(requests.select("request_id", "basket", *keep))
     return parsed.select(
         "request_id",
         *keep,
-        F.explode_outer("_b.lines").alias("_line"),
-        F.col("_b.error").alias("error"),
+        F.explode_outer("basket_lines").alias("_line"),
+        F.col("basket_error").alias("error"),
     ).select(
         "request_id",
         F.col("_line.line_no").alias("line_no"),
