@@ -32,8 +32,24 @@ def explode_baskets(requests: DataFrame, keep=()) -> DataFrame:
 
 
 def valid_lines(requests: DataFrame) -> DataFrame:
-    """The readable basket lines only."""
-    return explode_baskets(requests).where(F.col("error").isNull()).drop("error")
+    """The readable basket lines only.
+
+    The filter is on the exploded line, which the optimizer cannot move below
+    the explode; a filter on the parsed array would be pushed down and
+    evaluated by parsing each basket a second time.
+    """
+    return lines_of(parse_baskets(requests.select("request_id", "basket")))
+
+
+def lines_of(parsed: DataFrame) -> DataFrame:
+    """The readable lines of parsed baskets (see :func:`parse_baskets`)."""
+    exploded = parsed.select("request_id", F.explode_outer("basket_lines").alias("_line"))
+    return exploded.where(F.col("_line").isNotNull()).select(
+        "request_id",
+        F.col("_line.line_no").alias("line_no"),
+        F.col("_line.product_id").alias("product_id"),
+        F.col("_line.quantity").alias("quantity"),
+    )
 
 
 def _with_product(lines: DataFrame, products: DataFrame, cols) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.functions.baskets import parse_baskets
 from storeledger.operators import baskets as ops
 from storeledger.sources.tables import read_table, write_table
 
@@ -16,12 +17,12 @@ def explode_baskets(spark: SparkSession, folder: str, out_dir: str | None = None
     requests with unreadable baskets to ``request_quarantine.parquet``.
     """
     requests = read_table(spark, folder, "order_requests")
-    lines = ops.explode_baskets(requests)
     if out_dir is not None:
-        write_table(lines.where(F.col("error").isNull()).drop("error"), out_dir, "request_lines")
-        bad = requests.join(lines.where(F.col("error").isNotNull()).select("request_id", "error"), "request_id")
-        write_table(bad, out_dir, "request_quarantine")
-    return lines
+        write_table(ops.valid_lines(requests), out_dir, "request_lines")
+        parsed = parse_baskets(requests).where(F.col("basket_error").isNotNull())
+        write_table(parsed.drop("basket_lines").withColumnRenamed("basket_error", "error"), out_dir,
+                    "request_quarantine")
+    return ops.explode_baskets(requests)
 
 
 def stock_shortages(spark: SparkSession, folder: str) -> DataFrame:

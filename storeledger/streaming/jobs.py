@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.operators import fulfilment
-from storeledger.operators.baskets import explode_baskets
+from storeledger.operators.baskets import lines_of
+from storeledger.functions.baskets import parse_baskets
 from storeledger.operators.runtime import scratch_folder
 from storeledger.operators.sequence import gapless_numbers
 from storeledger.sources.schemas import MONEY_SUM, SCHEMAS
@@ -173,12 +174,14 @@ def stream_basket_lines(
     requests = stream_table(spark, folder, "order_requests", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = explode_baskets(batch)
-        lines.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(
-            f"{out_dir}/request_lines/batch_id={batch_id}"
+        parsed = parse_baskets(batch).persist()
+        lines = lines_of(parsed)
+        lines.write.mode("overwrite").parquet(f"{out_dir}/request_lines/batch_id={batch_id}")
+        bad = parsed.where(F.col("basket_error").isNotNull()).drop("basket_lines").withColumnRenamed(
+            "basket_error", "error"
         )
-        bad = batch.join(lines.where(F.col("error").isNotNull()).select("request_id", "error"), "request_id")
         bad.write.mode("overwrite").parquet(f"{out_dir}/request_quarantine/batch_id={batch_id}")
+        parsed.unpersist()
 
     _run(requests.writeStream.foreachBatch(write), checkpoint_dir)
     good = spark.read.parquet(f"{out_dir}/request_lines").select(
