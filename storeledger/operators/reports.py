@@ -75,11 +75,14 @@ def order_history(
     name is its least non-null name. With one customer the filter reaches the
     order scan; with all customers the output carries ``customer_id``.
     """
-    heads = unique_rows(orders, "purchase_orders").select("order_id", "customer_id", "order_date")
     names = customer_names(customers)
     if customer_id is not None:
-        heads = heads.where(F.col("customer_id") == F.lit(customer_id))
-        names = names.where(F.col("customer_id") == F.lit(customer_id))
+        # Filtering before deduplication (copies share every column) lets the
+        # predicate reach the Parquet scans.
+        orders = orders.where(F.col("customer_id") == F.lit(customer_id))
+        customers = customers.where(F.col("customer_id") == F.lit(customer_id))
+        names = customer_names(customers)
+    heads = unique_rows(orders, "purchase_orders").select("order_id", "customer_id", "order_date")
     items = unique_rows(lines, "order_details").select("order_detail_id", "order_id", "product_id", "quantity")
     catalogue = bounded_broadcast(products.select("product_id", "product_name"))
     joined = (
