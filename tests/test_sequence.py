@@ -52,3 +52,11 @@ def test_neighbour_values(spark, width, seed):
     w = Window.partitionBy("k").orderBy(F.asc_nulls_last("day"), "id")
     want = df.select("id", F.lag("v").over(w).alias("prev"), F.lead("v").over(w).alias("next"))
     assert sorted(map(tuple, got.select("id", "prev", "next").collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_running_sums_before_plain_window(spark, seed):
+    df = spark.createDataFrame(_rows(seed), SCHEMA).where("k is not null")
+    plain = running_sums_before(df, ["k"], ["id"], None, {"before": F.col("v")})
+    bucketed = running_sums_before(df, ["k"], ["id"], id_bucket("id", 7), {"before": F.col("v")})
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))
