@@ -100,3 +100,29 @@ def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that no order line refers to."""
     orders, lines = _t(spark, folder, "purchase_orders", "order_details")
     return ops.orders_without_lines(orders, lines)
+
+
+def register_total_spent_function(spark: SparkSession, orders: DataFrame, name: str = "total_spent") -> str:
+    """Register a session SQL function ``name(customer_id)``: the customer's total spent.
+
+    The function sums the distinct orders' totals of the customer and gives 0
+    for a customer without orders or an unknown or null id. Spark plans a
+    call over a table as an aggregate plus a join, not a lookup per row.
+    """
+    view = f"{name}_orders"
+    orders.select("order_id", "customer_id", "total_amount").dropDuplicates(["order_id"]).createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(cid BIGINT) RETURNS DECIMAL(20,2) "
+        f"RETURN coalesce((SELECT sum(o.total_amount) FROM {view} o WHERE o.customer_id = cid), 0)"
+    )
+    return name
+
+
+def total_spent_sql_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spent per customer through the registered SQL function."""
+    customers, orders = _t(spark, folder, "customers", "purchase_orders")
+    fn = register_total_spent_function(spark, orders)
+    customers.select("customer_id").distinct().createOrReplaceTempView("total_spent_customers")
+    return spark.sql(
+        f"SELECT customer_id, CAST({fn}(customer_id) AS DECIMAL(20,2)) AS total_spent FROM total_spent_customers"
+    )

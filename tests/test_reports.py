@@ -33,3 +33,11 @@ def test_report_matches_reference(spark, root, folder, name):
     path = os.path.join(root, folder)
     df = getattr(reports, name)(spark, path)
     assert_same(df, duck(path), reference_sql(name), f"{name}@{folder}")
+
+
+def test_total_spent_sql_function_matches_reference(spark, root):
+    path = os.path.join(root, "odd")
+    df = reports.total_spent_sql_function(spark, path)
+    assert_same(df, duck(path), reference_sql("customer_total_spent"), "total_spent_sql_function")
+    one = spark.sql("SELECT total_spent(CAST(NULL AS BIGINT)) AS a, total_spent(-1) AS b").first()
+    assert one.a == 0 and one.b == 0
