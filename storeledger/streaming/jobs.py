@@ -240,6 +240,7 @@ def stream_place_orders_partial(
         base = f"{out_dir}/batches/batch_id={batch_id}"
         result.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
         result.lines.write.mode("overwrite").parquet(f"{base}/order_lines")
+        result.headers().write.mode("overwrite").parquet(f"{base}/orders")
         result.line_outcomes.write.mode("overwrite").parquet(f"{base}/line_outcomes")
         written = spark.read.parquet(f"{base}/order_lines")
         top = written.agg(F.max("order_id").alias("o"), F.max("order_detail_id").alias("d")).first()
@@ -248,6 +249,7 @@ def stream_place_orders_partial(
         )
         state = f"{out_dir}/state/batch_id={batch_id}"
         result.stock.write.mode("overwrite").parquet(f"{state}/stock")
+        result.products.write.mode("overwrite").parquet(f"{base}/products")
         ids.write.mode("overwrite").parquet(f"{state}/ids")
 
     _run(requests.writeStream.foreachBatch(write), checkpoint_dir)
