@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from storeledger.operators import fulfilment
 from storeledger.operators.baskets import lines_of
 from storeledger.functions.baskets import parse_baskets
-from storeledger.operators.runtime import scratch_folder
+from storeledger.operators.runtime import bounded_broadcast, scratch_folder
 from storeledger.operators.sequence import gapless_numbers
 from storeledger.sources.schemas import MONEY_SUM, SCHEMAS
 from storeledger.sources.tables import read_table, table_path, unique_rows
@@ -103,8 +103,8 @@ def stream_stock_levels(
 ) -> DataFrame:
     """Current absolute stock per product as lines arrive; negative levels flagged ``oversold``."""
     out_dir, checkpoint_dir = _folders(spark, "stock-levels", out_dir, checkpoint_dir)
-    products = read_table(spark, folder, "products").select("product_id", "stock")
-    known = F.broadcast(products.select("product_id"))
+    products = bounded_broadcast(read_table(spark, folder, "products").select("product_id", "stock"))
+    known = products.select("product_id")
     moved = (
         _distinct_events(spark, folder, max_files_per_trigger)
         .join(known, "product_id")
@@ -114,7 +114,7 @@ def stream_stock_levels(
     sink = f"{out_dir}/stock_levels"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        levels = batch.join(F.broadcast(products), "product_id").select(
+        levels = batch.join(products, "product_id").select(
             "product_id", (F.col("stock").cast("long") - F.col("moved")).alias("stock_level")
         ).withColumn("oversold", F.col("stock_level") < 0)
         _batch_sink(sink)(levels, batch_id)
