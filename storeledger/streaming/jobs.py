@@ -25,7 +25,7 @@ from storeledger.functions.baskets import parse_baskets
 from storeledger.operators.runtime import bounded_broadcast, scratch_folder
 from storeledger.operators.sequence import gapless_numbers
 from storeledger.sources.schemas import MONEY_SUM, SCHEMAS
-from storeledger.sources.tables import read_table, table_path, unique_rows
+from storeledger.sources.tables import read_table, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -147,20 +147,29 @@ def stream_amend_quantities(
     spark: SparkSession, folder: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Upsert order lines with the accepted change of largest id as changes arrive."""
+    """Upsert order lines with the accepted change of largest id as changes arrive.
+
+    The stream state holds one row per changed line id: the quantity of its
+    valid change with the largest change id, so a late, older change never
+    wins. Each batch joins only its updated ids to the order lines; changes
+    to unknown lines find no line and are dropped there.
+    """
     out_dir, checkpoint_dir = _folders(spark, "amend-quantities", out_dir, checkpoint_dir)
-    lines = unique_rows(read_table(spark, folder, "order_details"), "order_details").select(
-        "order_detail_id", "order_id", "product_id", "subtotal"
-    )
+    lines = read_table(spark, folder, "order_details").select("order_detail_id", "order_id", "product_id", "subtotal")
     changes = stream_table(spark, folder, "quantity_changes", max_files_per_trigger)
-    accepted = changes.where(F.col("new_quantity").isNotNull() & (F.col("new_quantity") >= 0)).join(
-        lines, "order_detail_id"
-    )
-    latest = accepted.groupBy("order_detail_id", "order_id", "product_id", "subtotal").agg(
-        F.max_by("new_quantity", "change_id").alias("quantity")
+    latest = (
+        changes.where(F.col("new_quantity").isNotNull() & (F.col("new_quantity") >= 0))
+        .groupBy("order_detail_id")
+        .agg(F.max_by("new_quantity", "change_id").alias("quantity"))
     )
     sink = f"{out_dir}/amended_lines"
-    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_sink(sink)), checkpoint_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Rows sharing an order_detail_id are copies, so one per id is kept.
+        rows = batch.join(lines, "order_detail_id").dropDuplicates(["order_detail_id"])
+        _batch_sink(sink)(rows.select("order_detail_id", "order_id", "product_id", "quantity", "subtotal"), batch_id)
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
     result = latest_per_key(spark.read.parquet(sink), ["order_detail_id"])
     return result.select("order_detail_id", "order_id", "product_id", "quantity", "subtotal")
 
