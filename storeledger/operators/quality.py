@@ -179,16 +179,17 @@ def classify_rows(name: str, table: DataFrame) -> DataFrame:
 
 
 def load_summary(classified: dict[str, DataFrame]) -> DataFrame:
-    """Per table: distinct rows breaking each rule, and the accepted row count."""
+    """Per table: distinct rows breaking each rule, and the accepted row count.
+
+    One pass per table: a row breaking no rule counts under ``accepted``.
+    """
     frames = []
     for name, df in classified.items():
-        broken = (
-            df.select(F.explode("broken_rules").alias("rule"))
+        rules = F.when(F.size("broken_rules") == 0, F.array(F.lit("accepted"))).otherwise(F.col("broken_rules"))
+        frames.append(
+            df.select(F.explode(rules).alias("rule"))
             .groupBy("rule")
             .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "rule", "rows")
         )
-        accepted = df.where(F.size("broken_rules") == 0).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("accepted").alias("rule"), "rows"
-        )
-        frames.append(broken.unionByName(accepted).select(F.lit(name).alias("table_name"), "rule", "rows"))
     return _union(frames).withColumn("rows", F.col("rows").cast("long"))

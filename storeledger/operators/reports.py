@@ -267,28 +267,29 @@ def purchase_rollup_totals(customers, orders, lines, products) -> DataFrame:
     """The purchase rollup with per-customer subtotals and the overall total.
 
     ``level`` is 0 for (customer, product) rows, 1 for per-customer rows and 2
-    for the single overall row, which exists even for empty input.
+    for the single overall row, which exists even for empty input. All three
+    levels come from one rollup: a one-row marker with null measures makes
+    the rollup emit its overall row even without input, and groups holding
+    only the marker are dropped.
     """
     named = _purchases_by_names(customers, orders, lines, products)
-    leaf = named.groupBy("customer_name", "product_name").agg(*_measure_sums())
-    levels = (
-        leaf.rollup("customer_name", "product_name")
-        .agg(*_measure_sums(), F.grouping_id().alias("_gid"))
-        .where(F.col("_gid") < 3)
-        .select(
-            F.when(F.col("_gid") == 0, 0).otherwise(1).alias("level"),
-            "customer_name",
-            "product_name",
-            *[name for name, _ in _MEASURES],
-        )
-    )
-    overall = leaf.agg(*_measure_sums()).select(
-        F.lit(2).alias("level"),
+    leaf = named.groupBy("customer_name", "product_name").agg(*_measure_sums()).withColumn("_real", F.lit(1))
+    marker = leaf.sparkSession.range(1).select(
         F.lit(None).cast("string").alias("customer_name"),
         F.lit(None).cast("string").alias("product_name"),
-        *[name for name, _ in _MEASURES],
+        *[F.lit(None).cast(dtype).alias(name) for name, dtype in _MEASURES],
+        F.lit(0).alias("_real"),
+    )
+    rolled = (
+        leaf.unionByName(marker)
+        .rollup("customer_name", "product_name")
+        .agg(*_measure_sums(), F.sum("_real").alias("_n"), F.grouping_id().alias("_gid"))
+        .where((F.col("_gid") == 3) | (F.col("_n") > 0))
+    )
+    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
+    return rolled.select(
+        level.cast("int").alias("level"), "customer_name", "product_name", *[name for name, _ in _MEASURES]
     )
-    return levels.unionByName(overall).withColumn("level", F.col("level").cast("int"))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
