@@ -181,9 +181,11 @@ def classify_rows(name: str, table: DataFrame) -> DataFrame:
 def load_summary(classified: dict[str, DataFrame]) -> DataFrame:
     """Per table: distinct rows breaking each rule, and the accepted row count.
 
-    One pass per table: a row breaking no rule counts under ``accepted``.
+    One pass per table: a row breaking no rule counts under ``accepted``; a
+    zero marker keeps the ``accepted`` row for a table with none.
     """
     frames = []
+    spark = next(iter(classified.values())).sparkSession
     for name, df in classified.items():
         rules = F.when(F.size("broken_rules") == 0, F.array(F.lit("accepted"))).otherwise(F.col("broken_rules"))
         frames.append(
@@ -192,4 +194,7 @@ def load_summary(classified: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "rule", "rows")
         )
-    return _union(frames).withColumn("rows", F.col("rows").cast("long"))
+        frames.append(
+            spark.range(1).select(F.lit(name).alias("table_name"), F.lit("accepted").alias("rule"), F.lit(0).cast("long").alias("rows"))
+        )
+    return _union(frames).groupBy("table_name", "rule").agg(F.sum("rows").cast("long").alias("rows"))

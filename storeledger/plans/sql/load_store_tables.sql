@@ -53,4 +53,7 @@ SELECT table_name, rule, count(*) AS rows
 FROM (SELECT table_name, unnest(broken) AS rule FROM all_rules)
 GROUP BY table_name, rule
 UNION ALL
-SELECT table_name, 'accepted', count(*) FROM all_rules WHERE len(broken) = 0 GROUP BY table_name
+SELECT t.table_name, 'accepted', count(a.table_name)
+FROM (VALUES ('customers'), ('products'), ('purchase_orders'), ('order_details')) AS t(table_name)
+LEFT JOIN (SELECT table_name FROM all_rules WHERE len(broken) = 0) a ON a.table_name = t.table_name
+GROUP BY t.table_name

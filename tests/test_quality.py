@@ -94,3 +94,13 @@ def test_load_writes_clean_and_quarantine(spark, root, scratch):
         assert clean.count() == summary[(name, "accepted")]
         assert clean.count() + bad.count() == distinct
         assert bad.where(F.size("broken_rules") == 0).count() == 0
+
+
+def test_load_summary_keeps_zero_accepted(spark):
+    # A made-up table whose only row breaks a rule.
+    tables = _tables(spark, products=[(1, None, "c", decimal.Decimal("1.00"), 1)])
+    classified = {name: ops.classify_rows(name, df) for name, df in tables.items()}
+    got = {(r.table_name, r.rule): r.rows for r in ops.load_summary(classified).collect()}
+    assert got[("products", "accepted")] == 0
+    assert got[("products", "not_null:product_name")] == 1
+    assert got[("customers", "accepted")] == 0
