@@ -28,13 +28,22 @@ def load_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]
     return {name: read_table(spark, folder, name) for name in names}
 
 
+# Session setting: "true" when the folder holds tables already free of exact
+# repeats, such as the clean tables written by the typed load.
+DEDUPLICATED_INPUT = "storeledger.input.deduplicated"
+
+
 def unique_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     """Keep exact repeated rows once.
 
     For tables whose rows sharing an id are copies (order headers, order lines,
     line events) one row per id is kept, which shuffles on one key column
-    instead of hashing whole rows.
+    instead of hashing whole rows. When the session declares its input
+    deduplicated (``storeledger.input.deduplicated=true``) the shuffle is
+    skipped.
     """
+    if df.sparkSession.conf.get(DEDUPLICATED_INPUT, "false").lower() == "true":
+        return df
     key = COPIES_SHARE_ID.get(name) if name else None
     if key and key in df.columns:
         return df.dropDuplicates([key])

@@ -41,3 +41,18 @@ def test_total_spent_sql_function_matches_reference(spark, root):
     assert_same(df, duck(path), reference_sql("customer_total_spent"), "total_spent_sql_function")
     one = spark.sql("SELECT total_spent(CAST(NULL AS BIGINT)) AS a, total_spent(-1) AS b").first()
     assert one.a == 0 and one.b == 0
+
+
+def test_declared_clean_input_skips_deduplication(spark, root, scratch):
+    from storeledger.plans import quality
+
+    quality.load_store_tables(spark, os.path.join(root, "odd"), out_dir=scratch)
+    for name in ("top_customers", "purchase_rollup", "order_lag_lead", "monthly_sales_pivot"):
+        plain = getattr(reports, name)(spark, scratch).collect()
+        spark.conf.set("storeledger.input.deduplicated", "true")
+        try:
+            declared_df = getattr(reports, name)(spark, scratch)
+            declared = declared_df.collect()
+        finally:
+            spark.conf.unset("storeledger.input.deduplicated")
+        assert sorted(map(tuple, plain)) == sorted(map(tuple, declared)), name
