@@ -83,3 +83,21 @@ def test_stream_place_orders_partial_after_restart(spark, root, scratch):
     top = max(r.order_id for r in spark.read.parquet(f"{src}/purchase_orders.parquet").collect())
     want, _, _ = brute.place_serial(reqs, custs, prods, top, "partial")
     assert sorted(tuple(r) for r in result.collect()) == sorted(want)
+
+
+def test_stream_place_orders_partial_other_split(spark, root, scratch):
+    src = os.path.join(root, "sf0.001")
+    data = os.path.join(scratch, "data")
+    add = _stage(src, data, "order_requests")
+    for end in (0.1, 0.65, 1.0):
+        add(end)
+    result = jobs.stream_place_orders_partial(spark, data, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
+    reqs = sorted(
+        [r.asDict() for r in spark.read.parquet(f"{src}/order_requests.parquet").collect()],
+        key=lambda r: (r["received_at"], r["request_id"]),
+    )
+    custs = {r.customer_id for r in spark.read.parquet(f"{src}/customers.parquet").collect()}
+    prods = {r.product_id: (r.price, r.stock) for r in spark.read.parquet(f"{src}/products.parquet").collect()}
+    top = max(r.order_id for r in spark.read.parquet(f"{src}/purchase_orders.parquet").collect())
+    want, _, _ = brute.place_serial(reqs, custs, prods, top, "partial")
+    assert sorted(tuple(r) for r in result.collect()) == sorted(want)
