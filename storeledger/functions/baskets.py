@@ -12,7 +12,8 @@ Rules:
   that is not one JSON object, a non-digit key, a string, null, boolean or
   nested value, a quantity outside int, or two keys naming one number
   (``"7"`` and ``"07"``);
-* a key given twice keeps its last value;
+* a key given twice keeps its last value (digits written as JSON escapes
+  such as ``\\u0031`` are decoded first);
 * quantities are rounded half away from zero (2.5 gives 3);
 * lines are numbered 1, 2, ... by key length, then key bytes.
 """
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 
 _WS = "[ \\t\\n\\r]*"
 _NUMBER = "-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_ENTRY = f'"[0-9]+"{_WS}:{_WS}{_NUMBER}'
+# A key character: a digit, or a digit written as a JSON escape (\u0030 to \u0039).
+_KEY_CHAR = "(?:[0-9]|\\\\u003[0-9])"
+_ENTRY = f'"{_KEY_CHAR}+"{_WS}:{_WS}{_NUMBER}'
 # The whole text is one object of digit-string keys and number values.
 BASKET_SHAPE = f"^{_WS}[{{]{_WS}(?:{_ENTRY}(?:{_WS},{_WS}{_ENTRY})*)?{_WS}[}}]{_WS}$"
 # One entry, capturing the key digits and the number text.
-BASKET_ENTRY = f'"([0-9]+)"{_WS}:{_WS}({_NUMBER})'
+BASKET_ENTRY = f'"({_KEY_CHAR}+)"{_WS}:{_WS}({_NUMBER})'
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -48,7 +51,10 @@ def parse_baskets(df: DataFrame, basket: str = "basket") -> DataFrame:
     entry = F.lit(BASKET_ENTRY)
     step1 = df.withColumns(
         {
-            "_keys": F.regexp_extract_all(text, entry, F.lit(1)),
+            "_keys": F.transform(
+                F.regexp_extract_all(text, entry, F.lit(1)),
+                lambda k: F.regexp_replace(k, "\\\\u003([0-9])", "$1"),
+            ),
             "_values": F.regexp_extract_all(text, entry, F.lit(2)),
             "_shape_ok": text.rlike(BASKET_SHAPE),
         }

@@ -14,6 +14,11 @@ KEYS = st.one_of(
     st.integers(min_value=0, max_value=40).map(lambda n: f"0{n}"),
     st.sampled_from(["a", "", "1a", "99999999999999999999", "-1"]),
 )
+# Keys as they appear in the text; some spell a digit as a JSON escape.
+RAW_KEYS = st.one_of(
+    KEYS.map(lambda k: json.dumps(k)),
+    st.sampled_from(['"\\u0031"', '"1\\u0030"', '"\\u0041"', '"\\u00307"']),
+)
 NUMBERS = st.one_of(
     st.integers(min_value=-5, max_value=12).map(str),
     st.sampled_from(["2.5", "-2.5", "0.49", "1e1", "2E-1", "3000000000", "-0", "1.0e2"]),
@@ -31,9 +36,9 @@ def basket_text(draw):
         return "[1, 2]"
     if kind == "junk":
         return draw(st.sampled_from(["", "{", "}", "nope", '{"1": 1} x', "{,}"]))
-    entries = draw(st.lists(st.tuples(KEYS, VALUES), max_size=5))
+    entries = draw(st.lists(st.tuples(RAW_KEYS, VALUES), max_size=5))
     sp = draw(SPACE)
-    body = ("," + sp).join(f"{json.dumps(k)}{sp}:{sp}{v}" for k, v in entries)
+    body = ("," + sp).join(f"{k}{sp}:{sp}{v}" for k, v in entries)
     text = f"{sp}{{{sp}{body}{sp}}}{sp}"
     if kind == "truncated" and text:
         text = text[: max(1, len(text) - 2)]

@@ -35,6 +35,10 @@ ODD_BASKETS = [
     (22, '{"5": 01}'),
     (23, '{"5": 2.4999}'),
     (24, '{"99999999999999999999": 1}'),
+    (25, '{"\\u0031": 2, "12": 1}'),
+    (26, '{"1": 2, "\\u0031": 5}'),
+    (27, '{"\\u0041": 1}'),
+    (28, '{"1\\u00302": 3}'),
 ]
 
 
