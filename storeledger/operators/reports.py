@@ -85,11 +85,11 @@ def order_history(
     heads = unique_rows(orders, "purchase_orders").select("order_id", "customer_id", "order_date")
     items = unique_rows(lines, "order_details").select("order_detail_id", "order_id", "product_id", "quantity")
     catalogue = bounded_broadcast(products.select("product_id", "product_name"))
-    joined = (
-        items.join(heads, "order_id")
-        .join(names, "customer_id")
-        .join(catalogue, "product_id")
-    )
+    # Names meet the order headers first: a customer owning many orders then
+    # carries its orders, not its (several times more) lines, through the
+    # join on customer_id; lines then join on the evenly spread order_id.
+    named_heads = heads.join(names, "customer_id")
+    joined = items.join(named_heads, "order_id").join(catalogue, "product_id")
     cols = ["order_detail_id", "customer_name", "product_name", "order_date", "quantity"]
     if customer_id is None:
         cols.insert(1, "customer_id")
