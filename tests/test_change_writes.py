@@ -39,3 +39,30 @@ def test_stock_movements_written_only_without_shortfall(spark, scratch):
     stock = {r.product_id: r.below_zero for r in changes.apply_stock_movements(spark, data, out_dir=refused_out).collect()}
     assert stock == {1: False, 2: True}
     assert not os.path.exists(f"{refused_out}/products.parquet")
+
+
+def test_written_tables_of_changes(spark, root, scratch):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(root, "odd")
+    out = os.path.join(scratch, "recompute")
+    report = changes.recompute_order_totals(spark, path, out_dir=out)
+    written = spark.read.parquet(f"{out}/purchase_orders.parquet")
+    assert written.count() == report.count()
+    joined = written.join(report.select("order_id", F.col("total_amount").alias("t")), "order_id")
+    assert joined.where(~F.col("total_amount").eqNullSafe(F.col("t"))).count() == 0
+
+    out = os.path.join(scratch, "purge")
+    changes.purge_orders_before_date(spark, path, cutoff="2021-01-01", out_dir=out)
+    kept = spark.read.parquet(f"{out}/purchase_orders.parquet")
+    assert kept.where(F.col("order_date") < F.lit("2021-01-01").cast("date")).count() == 0
+    assert kept.where(F.col("order_date").isNull()).count() == (
+        spark.read.parquet(f"{path}/purchase_orders.parquet").where(F.col("order_date").isNull()).count()
+    )
+
+    out = os.path.join(scratch, "amend")
+    amended = changes.amend_quantities(spark, path, out_dir=out)
+    assert spark.read.parquet(f"{out}/order_details.parquet").count() == amended.count()
+    assert spark.read.parquet(f"{out}/rejected_quantity_changes.parquet").count() == (
+        changes.amend_quantities_rejected(spark, path).count()
+    )
