@@ -26,8 +26,11 @@ def available_jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             signature = inspect.signature(fn)
-            returns = signature.return_annotation
-            if list(signature.parameters)[:2] == ["spark", "folder"] and returns in ("DataFrame", DataFrame):
+            params = list(signature.parameters.values())
+            runnable = [p.name for p in params[:2]] == ["spark", "folder"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            )
+            if runnable and signature.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 

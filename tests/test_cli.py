@@ -10,6 +10,7 @@ def test_every_job_is_available():
     for name in ("top_customers", "check_data_quality", "place_orders_partial", "stream_stock_levels"):
         assert name in jobs
     assert "placement" not in jobs
+    assert "stream_table" not in jobs
 
 
 def test_runs_a_job_and_writes(spark, root, scratch):
