@@ -64,7 +64,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
     keepers = kept.select(F.col("kept_by").alias("_id"), F.col("digest").alias("_digest"))
     same = full["page_id"].eqNullSafe(F.col("_id")) & (full["digest"] == F.col("_digest"))
-    once = full.join(keepers, same).dropDuplicates(["digest"])
+    once = full.join(keepers, same).dropDuplicates(["_id", "_digest"])
     once.select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
