@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.llm.decontamination import drop_contaminated
 from storeledger.llm.mixing import mix_documents
+from storeledger.llm.ngram_join import keep_one_of_each
 from storeledger.llm.quality import keep_good
 from storeledger.llm.sharding import shard_documents
 from storeledger.llm.tables import corpus_table, stored
@@ -21,6 +22,11 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_good(docs, corpus_table(spark, sf_dir, "labels"))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    return keep_one_of_each(docs)
+
+
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold much of a benchmark item."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
@@ -38,6 +44,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("drop junk", drop_junk),
+    ("drop near copies", drop_near_copies),
     ("drop benchmark copies", drop_benchmark_copies),
     ("mix sources", mix_sources),
     ("shard", shard),
