@@ -5,9 +5,10 @@ their tokens' Jaccard similarity is at least a given percentage. All links
 between different texts count, and none is missed:
 
 1. Documents with equal tokens form one class, of which one member goes on.
-2. Tokens are put in one order, rare ones first. Linked documents must share one
-   of the few first tokens of each. Classes that share one, directly or through
-   others, are candidates for each other; most documents have none.
+2. Tokens are put in one order, frequent ones last. Linked documents must share a
+   certain number of the first tokens of each, so a class with fewer tokens that
+   any other class has among its first can't link. Of the rest, classes that share
+   a first token, directly or through others, are candidates for each other.
 3. Candidates are cut into blocks of bounded size, and each pair of blocks is one
    piece of work. There, similar documents are put into groups, and a matrix says
    which token occurs in which group. It bounds the overlap of a document with
@@ -42,6 +43,8 @@ FREQUENT_TOKENS = 500_000
 #: Bytes of tokens in a block of candidates.
 BLOCK_BYTES = 64_000_000
 GROUP = 32
+#: Times that classes with too few shared tokens are left out, each time among what the last one left.
+FILTERS = 3
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)]
@@ -84,10 +87,20 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[order], frequent["n"].to_numpy()[order]
 
 
+def _shared_first(size: int, spare: int) -> int:
+    """How many first tokens documents of ``size`` tokens share with those they link to.
+
+    ``spare`` tokens may be missing in the other one. It is at most a tenth of the
+    size and one; first tokens are longer by as much.
+    """
+    return min(spare, size // 10) + 1 if size else 0
+
+
 def _first_tokens(tokens: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """So many of the rarest tokens that any linked document must hold one of them."""
+    """The first tokens in the common order, of which linked documents share some."""
     known, counts = frequent
-    many = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
+    spare = len(tokens) - -(-percent * len(tokens) // 100)
+    many = spare + _shared_first(len(tokens), spare)
     if len(known) == 0:
         return tokens[:many]
     at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
@@ -215,6 +228,32 @@ def _links(texts: DataFrame, candidates: DataFrame, words: int, percent: int) ->
     return ordered.mapInArrow(compare, "a long, b long").filter("a <> b")
 
 
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Classes ``(id, size, part)``; those of different parts can't link.
+
+    Classes meet where they share a first token and lie in the same or in
+    neighbouring ranges of sizes. A range ends where the next size is too large to
+    link with its beginning.
+    """
+    tokens = classes.select("id", "size", F.explode("first").alias("token"))
+    least_size = F.ceil(F.col("size") * percent / 100)  # of what a class can link to
+    needed = F.least(least_size - F.ceil(least_size * percent / 100), F.floor(least_size / 10)) + 1
+    for _ in range(FILTERS):
+        shared = tokens.groupBy("token").agg(F.count("id").alias("n")).filter("n > 1").select("token")
+        tokens = stored(tokens.join(stored(shared, "shared-tokens"), "token"), "meeting-tokens")
+        enough = tokens.groupBy("id", "size").agg(F.count("token").alias("n")).filter(F.col("n") >= needed)
+        tokens = tokens.join(stored(enough.select("id"), "meeting-classes"), "id")
+    sized = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-6)
+    meeting = tokens.select("id", "token", F.explode(F.array(sized, sized + 1)).alias("range"))
+    meeting = stored(meeting, "meeting-tokens")
+    least = meeting.groupBy("token", "range").agg(F.min("id").alias("b"), F.count("id").alias("n")).filter("n > 1")
+    edges = meeting.join(stored(least.drop("n"), "meeting-places"), ["token", "range"])
+    parts = components(edges.select(F.col("id").alias("a"), "b"))
+    parts = stored(parts.unionByName(parts.select(F.col("component").alias("id"), "component").distinct()), "parts")
+    sizes = classes.groupBy("id").agg(F.max("size").alias("size"))
+    return stored(sizes.join(parts, "id").select("id", "size", F.col("component").alias("part")), "candidates")
+
+
 def similar_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row of ``(doc_id, text)``: ``n_shingles`` and ``component_id``, the smallest id it is linked with."""
     texts = docs.select("doc_id", "text")
@@ -224,13 +263,7 @@ def similar_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
     classes = stored(classes, "token-classes")
 
-    tokens = classes.select("id", F.explode("first").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("id").alias("b"), F.count("id").alias("n")).filter("n > 1")
-    meeting = tokens.join(stored(shared.select("token", "b"), "shared-tokens"), "token")
-    parts = components(meeting.select(F.col("id").alias("a"), "b"))
-    parts = stored(parts.unionByName(parts.select(F.col("component").alias("id"), "component").distinct()), "parts")
-    sizes = classes.groupBy("id").agg(F.max("size").alias("size"))
-    candidates = stored(sizes.join(parts, "id").select("id", "size", F.col("component").alias("part")), "candidates")
+    candidates = _candidates(classes, percent)
     linked = components(_links(texts, candidates, words, percent))
 
     found = classes.select("digest", F.col("id").alias("_id")).join(linked, F.col("_id") == F.col("id"), "left")
