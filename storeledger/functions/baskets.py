@@ -27,11 +27,12 @@ _WS = "[ \\t\\n\\r]*"
 _NUMBER = "-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # A key character: a digit, or a digit written as a JSON escape (\u0030 to \u0039).
 _KEY_CHAR = "(?:[0-9]|\\\\u003[0-9])"
-_ENTRY = f'"{_KEY_CHAR}+"{_WS}:{_WS}{_NUMBER}'
+# Repeats are possessive (``++``, ``*+``): a basket of any length is matched without recursion.
+_ENTRY = f'"{_KEY_CHAR}++"{_WS}:{_WS}{_NUMBER}'
 # The whole text is one object of digit-string keys and number values.
-BASKET_SHAPE = f"^{_WS}[{{]{_WS}(?:{_ENTRY}(?:{_WS},{_WS}{_ENTRY})*)?{_WS}[}}]{_WS}$"
+BASKET_SHAPE = f"^{_WS}[{{]{_WS}(?:{_ENTRY}(?:{_WS},{_WS}{_ENTRY})*+)?{_WS}[}}]{_WS}$"
 # One entry, capturing the key digits and the number text.
-BASKET_ENTRY = f'"({_KEY_CHAR}+)"{_WS}:{_WS}({_NUMBER})'
+BASKET_ENTRY = f'"({_KEY_CHAR}++)"{_WS}:{_WS}({_NUMBER})'
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 

@@ -127,7 +127,9 @@ def remove_rows(
 
 def purge_orders_before(orders: DataFrame, lines: DataFrame, cutoff: Column) -> Change:
     """Delete orders dated before ``cutoff`` and their lines; undated orders stay."""
-    gone, kept = _split(orders, F.col("order_date") < cutoff)
+    # Plain comparisons, which Parquet scans can use to skip data.
+    gone = orders.where(F.col("order_date") < cutoff)
+    kept = orders.where(F.col("order_date").isNull() | (F.col("order_date") >= cutoff))
     gone_ids = gone.select("order_id").distinct()
     flagged = _flag(lines, gone_ids, "order_id", "_del")
     gone_lines, kept_lines = _split(flagged, F.col("_del"))

@@ -67,7 +67,7 @@ def check_type_bounds(tables):
 
 
 def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
-    """Ids found on two or more rows of their table, identical or not."""
+    """Ids found on two or more rows of their table, identical or not, and rows without an id."""
     frames = []
     for name in STORE_TABLES:
         if name not in tables:
@@ -81,6 +81,11 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("n") > 1)
             .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), F.col(key).alias("row_key"))
         )
+        frames.append(
+            tables[name]
+            .where(F.col(key).isNull())
+            .select(F.lit(name).alias("table_name"), F.lit(f"not_null:{key}").alias("rule"), F.col(key).alias("row_key"))
+        )
     return _union(frames)
 
 

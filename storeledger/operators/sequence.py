@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 _UNBOUNDED = Window.unboundedPreceding
 
 
-# Inputs with at most this many rows may put a whole key in one task.
-DIRECT_WINDOW_MAX_ROWS = 1_000_000
-
-
 def id_bucket(column: str, width: int) -> Column:
     """A bucket of ``width`` consecutive values of an integer ordering column."""
     return F.floor(F.col(column) / F.lit(width)).cast("long")
@@ -59,7 +55,7 @@ def running_sums_before(
     df: DataFrame,
     key_cols: list[str],
     order_cols: list[str],
-    bucket: Column | None,
+    bucket: Column,
     values: dict[str, Column],
 ) -> DataFrame:
     """Add, per row, the sums of ``values`` over earlier rows of the same key.
@@ -67,19 +63,7 @@ def running_sums_before(
     "Earlier" means strictly before in ``order_cols`` within ``key_cols``. Each
     output column is 0 for the first row of a key. Per (key, bucket) totals are
     reduced with a partial aggregate, so a hot key is summed by many tasks.
-
-    With ``bucket=None`` a plain window per key is used instead; callers do
-    that only for inputs proven small (see :data:`DIRECT_WINDOW_MAX_ROWS`).
     """
-    if bucket is None:
-        before = Window.partitionBy(*key_cols).orderBy(*order_cols).rowsBetween(_UNBOUNDED, -1)
-        return df.select(
-            *df.columns,
-            *[
-                F.coalesce(F.sum(F.coalesce(v, F.lit(0)).cast("long")).over(before), F.lit(0)).alias(n)
-                for n, v in values.items()
-            ],
-        )
     b = df.withColumn("_bucket", bucket)
     for name, value in values.items():
         b = b.withColumn(f"_v_{name}", F.coalesce(value, F.lit(0)).cast("long"))

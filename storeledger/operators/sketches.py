@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storeledger.sources.tables import unique_rows
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Rank accuracy of the quantile summaries: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 

@@ -40,9 +40,9 @@ def unique_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     line events) one row per id is kept, which shuffles on one key column
     instead of hashing whole rows. When the session declares its input
     deduplicated (``storeledger.input.deduplicated=true``) the shuffle is
-    skipped.
+    skipped. Line events are always deduplicated, as streams replay them.
     """
-    if df.sparkSession.conf.get(DEDUPLICATED_INPUT, "false").lower() == "true":
+    if name != "line_events" and df.sparkSession.conf.get(DEDUPLICATED_INPUT, "false").lower() == "true":
         return df
     key = COPIES_SHARE_ID.get(name) if name else None
     if key and key in df.columns:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from storeledger.functions.baskets import parse_baskets
 from storeledger.operators import baskets as ops
 from storeledger.plans import baskets
 from tests import brute
@@ -79,3 +80,13 @@ def test_shortages_and_prices(spark, root, folder):
         want_price.append((rid, ln, pid, q, price, None if price is None else price * q))
     assert canonical(spark_rows(baskets.stock_shortages(spark, path))) == canonical(want_short)
     assert canonical(spark_rows(baskets.price_lines(spark, path))) == canonical(want_price)
+
+
+def test_baskets_of_any_length(spark):
+    """Made-up baskets of 20,000 products and with one very long key."""
+    large = "{" + ", ".join(f'"{p}": 1' for p in range(1, 20_001)) + "}"
+    long_key = '{"' + "0" * 100_000 + '7": 2}'
+    df = spark.createDataFrame([(1, large), (2, long_key)], "request_id long, basket string")
+    found = {r.request_id: r for r in parse_baskets(df).collect()}
+    assert len(found[1].basket_lines) == 20_000
+    assert [(line.product_id, line.quantity) for line in found[2].basket_lines] == [(7, 2)]

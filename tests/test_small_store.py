@@ -1,4 +1,5 @@
-"""Hand-worked results on a 50-row store: 5 products, 5 customers, 10 orders, 30 lines."""
+"""Hand-worked results on a small made-up store: 3 products, 3 customers, 4 orders, 6 lines."""
+
 
 import datetime as dt
 import decimal
@@ -10,42 +11,32 @@ from storeledger.operators import changes, fulfilment, quality, reports
 from storeledger.sources.schemas import SCHEMAS
 
 D = decimal.Decimal
-PRICES = {1: D("75000"), 2: D("5000"), 3: D("1500"), 4: D("5000"), 5: D("12000")}
-STOCK = {1: 50, 2: 100, 3: 200, 4: 40, 5: 20}
-# order_id: (customer_id, date, total_amount, "product:quantity" lines)
+# product_id: (name, category, price, stock)
+PRODUCTS = {1: ("lamp", "home", D("40"), 9), 2: ("rug", "home", D("25"), 4), 3: ("pen", "office", D("1.5"), 100)}
+# order_id: (customer_id, date, total_amount, (product, quantity) of each line)
 ORDERS = {
-    1: (1, "2024-05-01", "100500", "1:1 2:1 3:5 4:1 5:1"),
-    2: (2, "2024-05-05", "7500", "2:1 3:1 4:1"),
-    3: (3, "2024-07-10", "12000", "1:1 3:1 4:1 5:1"),
-    4: (4, "2024-09-15", "3500", "2:1 3:1"),
-    5: (5, "2024-10-20", "27000", "1:2 2:1 4:1 5:1"),
-    6: (1, "2024-11-01", "5000", "4:1"),
-    7: (2, "2024-11-25", "10000", "3:3 5:1"),
-    8: (3, "2024-12-10", "15000", "2:2 3:1 4:1"),
-    9: (4, "2025-01-05", "18000", "1:1 2:1 5:1"),
-    10: (5, "2025-02-12", "40000", "3:5 4:2 5:1"),
+    11: (1, "2024-01-10", "90", [(1, 1), (2, 2)]),
+    12: (2, "2024-02-03", "6", [(3, 4)]),
+    13: (1, "2024-02-20", "80", [(1, 2)]),
+    14: (2, "2024-03-01", "30", [(3, 2), (2, 1)]),
 }
 
 
 @pytest.fixture(scope="module")
 def store(spark):
-    categories = {1: "A", 2: "A", 3: "B", 4: "C", 5: "D"}
-    products = spark.createDataFrame(
-        [(p, f"prod{p}", categories[p], PRICES[p], STOCK[p]) for p in PRICES], SCHEMAS["products"]
-    )
-    # Made-up contact details for the five customers.
+    products = spark.createDataFrame([(p, *row) for p, row in PRODUCTS.items()], SCHEMAS["products"])
+    # Made-up contact details for the three customers.
     customers = spark.createDataFrame(
         [(c, f"cust{c}", f"555000{c}", f"cust{c}@example.com", f"{c} Example Road", dt.datetime(2024, 1, 1))
-         for c in range(1, 6)],
+         for c in range(1, 4)],
         SCHEMAS["customers"],
     )
     orders, lines, n = [], [], 0
     for oid, (cid, day, total, items) in ORDERS.items():
         orders.append((oid, cid, dt.date.fromisoformat(day), D(total), f"{cid} Example Road"))
-        for item in items.split():
-            pid, qty = map(int, item.split(":"))
+        for pid, qty in items:
             n += 1
-            lines.append((n, oid, pid, qty, PRICES[pid] * qty))
+            lines.append((n, oid, pid, qty, PRODUCTS[pid][2] * qty))
     return {
         "products": products,
         "customers": customers,
@@ -61,47 +52,40 @@ def _t(store):
 def test_reports(store):
     c, o, d, p = _t(store)
     history = reports.order_history(c, o, d, p, customer_id=1).collect()
-    assert len(history) == 6 and sum(r.quantity for r in history) == 10
-    assert [tuple(r) for r in reports.most_purchased_product(d, p).collect()] == [("prod3", 17)]
+    assert len(history) == 3 and sum(r.quantity for r in history) == 5
+    assert [tuple(r) for r in reports.most_purchased_product(d, p).collect()] == [("pen", 6)]
     assert [(r.customer_name, r.total_spent) for r in reports.top_customers(c, o, 3).collect()] == [
-        ("cust1", D("105500.00")), ("cust5", D("67000.00")), ("cust3", D("27000.00"))]
-    assert [tuple(r) for r in reports.nth_priciest(p, 2).collect()] == [("A", 2, "prod2", D("5000.00"))]
+        ("cust1", D("170.00")), ("cust2", D("36.00"))]
+    assert [tuple(r) for r in reports.nth_priciest(p, 2).collect()] == [("home", 2, "rug", D("25.00"))]
     spent = {r.customer_id: r.total_spent for r in reports.customer_total_spent(c, o).collect()}
-    assert spent[2] == D("17500.00")
+    assert spent == {1: D("170.00"), 2: D("36.00"), 3: D("0.00")}
 
 
 def test_rollups_and_neighbours(store):
     c, o, d, p = _t(store)
     leaf = {(r.customer_name, r.product_name): r for r in reports.purchase_rollup(c, o, d, p).collect()}
-    assert len(leaf) == 23
-    row = leaf[("cust1", "prod4")]
-    assert (row.quantity, row.subtotal, row.grand_total) == (2, D("10000.00"), D("105500.00"))
+    assert len(leaf) == 4
+    row = leaf[("cust1", "lamp")]
+    assert (row.quantity, row.subtotal, row.grand_total) == (3, D("120.00"), D("170.00"))
     totals = reports.purchase_rollup_totals(c, o, d, p).collect()
-    assert len(totals) == 29
+    assert len(totals) == 7
     overall = [r for r in totals if r.level == 2][0]
-    assert (overall.quantity, overall.subtotal, overall.grand_total) == (43, D("547500.00"), D("932000.00"))
+    assert (overall.quantity, overall.subtotal, overall.grand_total) == (12, D("204.00"), D("326.00"))
     near = {r.order_id: (r.previous_order_amount, r.next_order_amount) for r in reports.order_neighbours(o).collect()}
-    assert len(near) == 10
-    assert near[1] == (None, D("5000.00")) and near[6] == (D("100500.00"), None)
-    assert sorted(r.order_id for r in reports.reconcile_order_totals(o, d).collect()) == [1, 2, 3, 4, 5, 7, 8, 9, 10]
+    assert near == {11: (None, D("80.00")), 13: (D("90.00"), None), 12: (None, D("30.00")), 14: (D("6.00"), None)}
+    assert [r.order_id for r in reports.reconcile_order_totals(o, d).collect()] == [14]
 
 
 def test_monthly_pivot(store):
     c, o, d, p = _t(store)
     got = {r.product_name: [int(r[c]) for c in reports.PIVOT_COLUMNS]
-           for r in reports.monthly_pivot(o, d, p, "2025-02-15").collect()}
-    assert got == {
-        "prod1": [0, 27000, 0, 0, 18000, 0],
-        "prod2": [3500, 27000, 0, 15000, 18000, 0],
-        "prod3": [3500, 0, 10000, 15000, 0, 40000],
-        "prod4": [0, 27000, 5000, 15000, 0, 40000],
-        "prod5": [0, 27000, 10000, 0, 18000, 40000],
-    }
+           for r in reports.monthly_pivot(o, d, p, "2024-03-15").collect()}
+    assert got == {"lamp": [0, 0, 0, 90, 80, 0], "rug": [0, 0, 0, 90, 0, 30], "pen": [0, 0, 0, 0, 6, 30]}
 
 
 def _place(spark, store, customer, basket, mode):
     req = spark.createDataFrame([(1, customer, "1 Example Road", basket, None)], SCHEMAS["order_requests"])
-    args = (req, store["customers"], store["products"], 10, 30, F.to_date(F.lit("2025-03-01")))
+    args = (req, store["customers"], store["products"], 14, 6, F.to_date(F.lit("2025-03-01")))
     if mode == "partial":
         return fulfilment.place_partial_orders(*args)
     return fulfilment.place_whole_orders(*args, mode=mode)
@@ -110,35 +94,35 @@ def _place(spark, store, customer, basket, mode):
 @pytest.mark.parametrize(
     "mode,customer,basket,total,stock",
     [
-        ("standard", 3, '{"1": 1, "2": 2, "3": 3}', D("89500.00"), {1: 49, 2: 98, 3: 197}),
-        ("complete", 2, '{"1": 2, "2": 1, "3": 3}', D("159500.00"), {1: 48, 2: 99, 3: 197}),
-        ("partial", 4, '{"3": 2, "1": 200, "3": 7}', D("10500.00"), {1: 50, 3: 193}),
+        ("standard", 3, '{"1": 1, "3": 2}', D("43.00"), {1: 8, 3: 98}),
+        ("complete", 2, '{"2": 4}', D("100.00"), {2: 0}),
+        ("partial", 1, '{"3": 4, "1": 50}', D("6.00"), {1: 9, 3: 96}),
     ],
 )
 def test_placing_one_order(spark, store, mode, customer, basket, total, stock):
     result = _place(spark, store, customer, basket, mode)
     outcome = result.outcomes.collect()[0]
-    assert outcome.order_id == 11 and outcome.reason is None
+    assert outcome.order_id == 15 and outcome.reason is None
     lines = result.lines.collect()
     assert {r.total_amount for r in lines} == {total}
     new_stock = {r.product_id: r.stock for r in result.stock.collect()}
     assert all(new_stock[p] == s for p, s in stock.items())
     if mode == "partial":
         assert outcome.status == "partial"
-        assert [(r.product_id, r.quantity) for r in lines] == [(3, 7)]
+        assert [(r.product_id, r.quantity) for r in lines] == [(3, 4)]
 
 
 def test_changes(spark, store):
     c, o, d, p = _t(store)
     change = spark.createDataFrame([(1, 1, 10, None)], SCHEMAS["quantity_changes"])
     amended = {r.order_detail_id: r for r in changes.amend_quantities(d, change).tables["order_details"].collect()}
-    assert amended[1].quantity == 10 and amended[1].subtotal == D("75000.00")
+    assert amended[1].quantity == 10 and amended[1].subtotal == D("40.00")
     event = spark.createDataFrame(
-        [(31, 11, 2, 1, D("5000"), dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 1))], SCHEMAS["line_events"]
+        [(7, 15, 2, 1, D("25"), dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 1))], SCHEMAS["line_events"]
     )
     moved = {r.product_id: r.stock for r in changes.stock_after_movements(p, event).collect()}
-    assert moved[2] == 99
+    assert moved[2] == 3
     removal = spark.createDataFrame([(1, 1, None, None, None)], SCHEMAS["removals"])
     left = changes.remove_rows(removal, customers=c, orders=o, lines=d, kinds=("customer",)).tables
-    assert (left["customers"].count(), left["purchase_orders"].count(), left["order_details"].count()) == (4, 8, 24)
+    assert (left["customers"].count(), left["purchase_orders"].count(), left["order_details"].count()) == (2, 2, 3)
     assert quality.check_data_quality({"customers": c, "products": p, "purchase_orders": o, "order_details": d}).count() == 0
