@@ -62,9 +62,12 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     records = keys.join(kept, "digest").withColumn("refers_to", referred)
     records.select(_header_block().cast("binary").alias("header"), "digest").write.parquet(f"{folder}/records")
 
-    keepers = kept.select(F.col("kept_by").alias("_id"), F.col("digest").alias("_digest"))
-    same = full["page_id"].eqNullSafe(F.col("_id")) & (full["digest"] == F.col("_digest"))
-    once = full.join(keepers, same).dropDuplicates(["_id", "_digest"])
+    # Plain keys, never null, so that removing repeated rows needs no other shuffle of payloads.
+    no_id = F.lit(-(2**63))
+    keepers = kept.select(F.coalesce("kept_by", no_id).alias("_id"), F.col("digest").alias("_digest"))
+    known = full.select("digest", "payload", F.coalesce("page_id", no_id).alias("_page"))
+    same = (known["_page"] == keepers["_id"]) & (known["digest"] == keepers["_digest"])
+    once = known.join(keepers, same).dropDuplicates(["_id", "_digest"])
     once.select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
