@@ -263,6 +263,49 @@ def purchase_rollup(customers, orders, lines, products) -> DataFrame:
     )
 
 
+def purchase_rollup_by_ids(customers, orders, lines, products) -> DataFrame:
+    """The purchase rollup per customer id and product id, so namesakes stay apart."""
+    return _purchases_by_names(customers, orders, lines, products).select(
+        "customer_id",
+        "product_id",
+        "customer_name",
+        "product_name",
+        *[F.col(name).cast(dtype).alias(name) for name, dtype in _MEASURES],
+    )
+
+
+def products_bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per pair of products, how many orders contain both, and how many contain each.
+
+    Repeated lines count once, and lines of unknown orders or products don't
+    count. Pairs are summed where they arise, before they are shuffled.
+    """
+    catalogue = bounded_broadcast(products.select("product_id"))
+    items = (
+        lines.select("order_id", "product_id")
+        .join(catalogue, "product_id", "left_semi")
+        .join(orders.select("order_id"), "order_id", "left_semi")
+        .select("order_id", "product_id")
+        .distinct()
+    )
+    others = items.select("order_id", F.col("product_id").alias("other_product_id"))
+    pairs = (
+        items.join(others, "order_id")
+        .where(F.col("product_id") < F.col("other_product_id"))
+        .groupBy("product_id", "other_product_id")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
+    other_counts = counts.select(
+        F.col("product_id").alias("other_product_id"), F.col("product_orders").alias("other_product_orders")
+    )
+    return (
+        pairs.join(counts, "product_id")
+        .join(other_counts, "other_product_id")
+        .select("product_id", "other_product_id", "orders_together", "product_orders", "other_product_orders")
+    )
+
+
 def purchase_rollup_totals(customers, orders, lines, products) -> DataFrame:
     """The purchase rollup with per-customer subtotals and the overall total.
 

@@ -84,6 +84,17 @@ def purchase_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ops.purchase_rollup(*tables)
 
 
+def purchase_rollup_by_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, line value and order totals per customer id and product id."""
+    tables = _t(spark, folder, "customers", "purchase_orders", "order_details", "products")
+    return ops.purchase_rollup_by_ids(*tables)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders contain both products of each pair."""
+    return ops.products_bought_together(*_t(spark, folder, "purchase_orders", "order_details", "products"))
+
+
 def purchase_rollup_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase rollup with per-customer and overall totals, marked by level."""
     tables = _t(spark, folder, "customers", "purchase_orders", "order_details", "products")

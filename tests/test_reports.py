@@ -22,6 +22,8 @@ REPORTS = [
     "order_lag_lead",
     "purchase_rollup",
     "purchase_rollup_totals",
+    "purchase_rollup_by_ids",
+    "products_bought_together",
     "reconcile_order_totals",
     "orders_without_lines",
 ]
