@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.rules import failed_rules, row_rules
+from storeledger.operators.lookups import lookup
+from storeledger.operators.runtime import bounded_broadcast
 from storeledger.operators.sequence import gapless_numbers, id_bucket
 from storeledger.sources.schemas import MONEY, MONEY_SUM
 from storeledger.sources.tables import unique_rows
@@ -36,10 +38,14 @@ def _targets(removals: DataFrame, column: str) -> DataFrame:
     return removals.where(F.col(column).isNotNull()).select(column).distinct()
 
 
-def _flag(df: DataFrame, targets: DataFrame, column: str, flag: str) -> DataFrame:
-    """``df`` with a boolean ``flag``: its ``column`` value is among ``targets``."""
-    marked = targets.select(F.col(column), F.lit(True).alias(flag))
-    return df.join(marked, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+def _flag(df: DataFrame, targets: DataFrame, column: str, flag: str, spread_by: str | None = None) -> DataFrame:
+    """``df`` with a boolean ``flag``: its ``column`` value is among ``targets``.
+
+    Where few values may hold most rows, ``spread_by`` names a column that deals them to tasks.
+    """
+    marked = targets.withColumn(flag, F.lit(True))
+    joined = lookup(df, marked, column, spread_by) if spread_by else df.join(marked, column, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def deleted_report(table_name: str, deleted: DataFrame, key: str) -> DataFrame:
@@ -79,7 +85,7 @@ def remove_rows(
     reports, tables = [], {}
     cust_t = _targets(removals, "customer_id") if "customer" in kinds else None
     order_t = _targets(removals, "order_id") if "order" in kinds else None
-    prod_t = _targets(removals, "product_id") if "product" in kinds else None
+    prod_t = bounded_broadcast(_targets(removals, "product_id")) if "product" in kinds else None
 
     if customers is not None and cust_t is not None:
         flagged = _flag(customers, cust_t, "customer_id", "_del")
@@ -97,7 +103,7 @@ def remove_rows(
     if orders is not None and (cust_t is not None or order_t is not None):
         flagged, flags = orders, []
         if cust_t is not None:
-            flagged = _flag(flagged, cust_t, "customer_id", "_by_customer")
+            flagged = _flag(flagged, cust_t, "customer_id", "_by_customer", spread_by="order_id")
             flags.append(F.col("_by_customer"))
         if order_t is not None:
             flagged = _flag(flagged, order_t, "order_id", "_by_order")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.rules import failed_rules, row_rules
+from storeledger.operators.lookups import FREQUENT_KEYS, lookup
 from storeledger.sources.schemas import ROW_KEYS, STORE_TABLES
 
 FOREIGN_KEYS = (
@@ -119,17 +120,18 @@ def check_unique_email(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def missing_references(child: DataFrame, ref: str, parent: DataFrame, parent_col: str) -> DataFrame:
+def missing_references(child: DataFrame, ref: str, parent: DataFrame, parent_col: str, key: str) -> DataFrame:
     """Child rows whose non-null ``ref`` value is absent from ``parent_col``.
 
     Distinct reference values are computed first (partial aggregation), so a
     hot value is checked once, and only the child rows with a missing value
-    are joined back.
+    are joined back, those of a hot value spread by the rows' own ``key``.
     """
-    used = child.where(F.col(ref).isNotNull()).select(ref).distinct()
+    used = child.where(F.col(ref).isNotNull()).groupBy(ref).agg(F.count(F.lit(1)).alias("_missing"))
     known = parent.select(F.col(parent_col).alias(ref)).distinct()
     missing = used.join(known, ref, "left_anti")
-    return child.join(missing, ref, "left_semi")
+    frequent = missing.orderBy(F.desc("_missing"), ref).limit(FREQUENT_KEYS).select(ref)
+    return lookup(child.select(key, ref), missing, ref, key, frequent).where(F.col("_missing").isNotNull())
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -137,7 +139,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for child, ref, parent, parent_col in FOREIGN_KEYS:
         key = ROW_KEYS[child]
         frames.append(
-            missing_references(tables[child], ref, tables[parent], parent_col).select(
+            missing_references(tables[child], ref, tables[parent], parent_col, key).select(
                 F.lit(child).alias("table_name"),
                 F.lit(f"foreign_key:{ref}").alias("rule"),
                 F.col(key).alias("row_key"),

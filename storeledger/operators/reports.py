@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeledger.operators.lookups import lookup
 from storeledger.operators.runtime import bounded_broadcast
 from storeledger.operators.sequence import id_bucket, neighbour_values
 from storeledger.sources.schemas import MONEY_SUM
@@ -82,13 +83,20 @@ def order_history(
         orders = orders.where(F.col("customer_id") == F.lit(customer_id))
         customers = customers.where(F.col("customer_id") == F.lit(customer_id))
         names = customer_names(customers)
-    heads = unique_rows(orders, "purchase_orders").select("order_id", "customer_id", "order_date")
-    items = unique_rows(lines, "order_details").select("order_detail_id", "order_id", "product_id", "quantity")
+    heads = orders.select("order_id", "customer_id", "order_date")
+    items = unique_rows(lines, "order_details", within="order_id").select(
+        "order_detail_id", "order_id", "product_id", "quantity"
+    )
     catalogue = bounded_broadcast(products.select("product_id", "product_name"))
     # Names meet the order headers first: a customer owning many orders then
     # carries its orders, not its (several times more) lines, through the
     # join on customer_id; lines then join on the evenly spread order_id.
-    named_heads = heads.join(names, "customer_id")
+    named = names.withColumn("_known", F.lit(True))
+    if customer_id is None:
+        named_heads = lookup(heads, named, "customer_id", spread_by="order_id").where("_known")
+    else:
+        named_heads = heads.join(named, "customer_id")
+    named_heads = unique_rows(named_heads, "purchase_orders")
     joined = items.join(named_heads, "order_id").join(catalogue, "product_id")
     cols = ["order_detail_id", "customer_name", "product_name", "order_date", "quantity"]
     if customer_id is None:
@@ -156,7 +164,7 @@ def monthly_pivot(
     counts once. Products with joined lines outside the six months get zeros.
     Month buckets compare month starts, so days after ``as_of`` in its month count.
     """
-    items = unique_rows(lines, "order_details").select("order_id", "product_id", "subtotal")
+    items = unique_rows(lines, "order_details", within="order_id").select("order_id", "product_id", "subtotal")
     heads = unique_rows(orders, "purchase_orders").select("order_id", "order_date", "total_amount")
     amount = F.col("total_amount") if measure == "order_total" else F.col("subtotal")
     months_ago = F.months_between(
@@ -218,7 +226,9 @@ def order_neighbours(orders: DataFrame, bucket_width: int = ORDER_BUCKET_WIDTH)
 
 def _purchases_by_ids(customers, orders, lines) -> DataFrame:
     """Lines joined to their order and summed per (customer id, product id)."""
-    items = unique_rows(lines, "order_details").select("order_id", "product_id", "quantity", "subtotal")
+    items = unique_rows(lines, "order_details", within="order_id").select(
+        "order_id", "product_id", "quantity", "subtotal"
+    )
     heads = unique_rows(orders, "purchase_orders").select("order_id", "customer_id", "total_amount")
     return (
         items.join(heads, "order_id")
@@ -338,8 +348,7 @@ def purchase_rollup_totals(customers, orders, lines, products) -> DataFrame:
 def line_totals(lines: DataFrame) -> DataFrame:
     """Per order id: sum of distinct lines' subtotals and the number of lines."""
     return (
-        unique_rows(lines, "order_details")
-        .where(F.col("order_id").isNotNull())
+        unique_rows(lines, "order_details", within="order_id")
         .groupBy("order_id")
         .agg(F.sum("subtotal").alias("line_total"), F.count(F.lit(1)).alias("line_count"))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.sources.schemas import COPIES_SHARE_ID, SCHEMAS
 
@@ -33,7 +34,7 @@ def load_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]
 DEDUPLICATED_INPUT = "storeledger.input.deduplicated"
 
 
-def unique_rows(df: DataFrame, name: str | None = None) -> DataFrame:
+def unique_rows(df: DataFrame, name: str | None = None, within: str | None = None) -> DataFrame:
     """Keep exact repeated rows once.
 
     For tables whose rows sharing an id are copies (order headers, order lines,
@@ -41,11 +42,18 @@ def unique_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     instead of hashing whole rows. When the session declares its input
     deduplicated (``storeledger.input.deduplicated=true``) the shuffle is
     skipped. Line events are always deduplicated, as streams replay them.
+
+    A join or sum by another column can name it as ``within``: rows are then
+    shuffled once, by that column, and rows without a value in it are left out.
     """
+    if within:
+        df = df.where(F.col(within).isNotNull())
     if name != "line_events" and df.sparkSession.conf.get(DEDUPLICATED_INPUT, "false").lower() == "true":
         return df
     key = COPIES_SHARE_ID.get(name) if name else None
     if key and key in df.columns:
+        if within:
+            return df.repartition(within).dropDuplicates([within, key])
         return df.dropDuplicates([key])
     return df.distinct()
 

@@ -241,7 +241,9 @@ def stream_place_orders_partial(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stock, last_order, last_line = state_before(batch_id)
-        arrival = F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date"))
+        # A batch mostly covers one day, so requests are numbered by the minute.
+        day = F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date"))
+        arrival = day.cast("long") * 1440 + F.hour("received_at") * 60 + F.minute("received_at")
         ordered = gapless_numbers(batch, ["received_at", "request_id"], arrival, name="_seq")
         result = fulfilment.place_partial_orders(
             ordered, customers, stock, last_order, last_line, F.to_date(F.lit(as_of)), seq=F.col("_seq")
