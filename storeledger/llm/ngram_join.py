@@ -21,8 +21,9 @@ time, but changes no result.
 
 Defined results: null texts, and texts without words, have no tokens and no
 links; a text with fewer words than an n-gram has one token, all its words; rows
-with one id count as one document of each of their texts, and their component is
-the smallest one.
+with one id and different texts are different documents; documents without an id
+link like all others, and come after those with one. A component in which no
+document has an id has none either.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.components import components
@@ -117,13 +118,14 @@ def _read_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
             first = [_first_tokens(s, percent, frequent.value).view(np.int64) for s in sets]
             columns = [
                 batch.column("doc_id"),
+                batch.column("text_key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array(first, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "first"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "digest", "first"])
 
-    return texts.mapInArrow(read, "doc_id long, n_shingles long, digest binary, first array<long>")
+    return texts.mapInArrow(read, "doc_id long, text_key long, n_shingles long, digest binary, first array<long>")
 
 
 class TokenGroups:
@@ -191,12 +193,14 @@ def _linked(ids: list[int], sets: list[np.ndarray], half: list[int], percent: in
     return [ids[root(i)] for i in range(len(ids))]
 
 
-def _links(texts: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Rows ``(a, b)`` that join the linked ones among candidates ``(id, size, part)``."""
     blocks = candidates.groupBy("part").agg(F.ceil(F.sum("size") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
     placed = candidates.join(stored(blocks, "candidate-blocks"), "part")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    chosen = texts.join(placed, texts["doc_id"] == placed["id"])
+    members = classes.select("id", F.col("member.doc_id").alias("_doc"), F.col("member.text_key").alias("_key"))
+    placed = stored(placed.join(members, "id"), "placed-candidates")
+    chosen = texts.join(placed, _same_document())
     # A document meets those of its own block and of every other block of its part.
     pieces = chosen.select(
         "part", "id", "text", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -220,7 +224,8 @@ def _links(texts: DataFrame, candidates: DataFrame, words: int, percent: int) ->
             )
         )
         for _, piece in groupby(rows, key=lambda row: row[:3]):
-            ids, half, sets = zip(*[row[3:] for row in piece], strict=True)
+            once = {row[3]: row[3:] for row in piece}  # equal rows share an id
+            ids, half, sets = zip(*once.values(), strict=True)
             least = _linked(list(ids), list(sets), list(half), percent)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(least, pa.int64())], ["a", "b"])
 
@@ -254,30 +259,71 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     return stored(sizes.join(parts, "id").select("id", "size", F.col("component").alias("part")), "candidates")
 
 
-def similar_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row of ``(doc_id, text)``: ``n_shingles`` and ``component_id``, the smallest id it is linked with."""
-    texts = docs.select("doc_id", "text")
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+
+def _same_document() -> Column:
+    """Whether a row is the document named by ``_doc`` and ``_key``."""
+    return F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+
+
+def _document() -> Column:
+    """What names a document; the smallest one of a component stands for it."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+
+
+def _components(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The tokens of every row, and per class its ``digest``, first ``member`` and ``component``."""
+    texts = _keyed(docs)
     read = stored(_read_sets(texts, words, percent), "token-sets")
     classes = read.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("first").alias("first")
+        F.min(_document()).alias("member"), F.first("n_shingles").alias("size"), F.first("first").alias("first")
     )
-    classes = stored(classes, "token-classes")
+    # Numbers, as ids can be missing or repeat. They hold because the table is written once.
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "token-classes")
 
     candidates = _candidates(classes, percent)
-    linked = components(_links(texts, candidates, words, percent))
+    linked = components(_links(texts, classes, candidates, words, percent))
+    found = classes.select("digest", "member", "id").join(linked, "id", "left")
+    found = found.select("digest", "member", F.coalesce("component", "id").alias("component"))
+    return read, stored(found, "token-components")
 
-    found = classes.select("digest", F.col("id").alias("_id")).join(linked, F.col("_id") == F.col("id"), "left")
-    found = stored(found.select("digest", F.coalesce("component", "_id").alias("component_id")), "token-components")
-    return read.join(found, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+
+def similar_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of ``(doc_id, text)``: ``n_shingles`` and ``component_id``, the smallest id it is linked with."""
+    read, found = _components(docs, words, percent)
+    least = stored(found.groupBy("component").agg(F.min("member.doc_id").alias("component_id")), "component-ids")
+    named = stored(found.join(least, "component").select("digest", "component_id"), "class-components")
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return read.join(named, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id and text. Only rows that repeat are shuffled with their texts."""
+    keys = _keyed(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).count()
+    repeated = stored(keys.filter("count > 1").select("_doc", "_key"), "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(repeated["_doc"]) & (F.xxhash64(docs["text"]) == repeated["_key"])
+    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return stored(docs.join(repeated, same, "left_anti").unionByName(once), "distinct-documents")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Of linked documents the one with the smallest id, with all its columns."""
-    found = similar_documents(docs, words, percent).filter(F.col("doc_id") == F.col("component_id"))
-    kept = stored(found.select(F.col("doc_id").alias("_kept")).distinct(), "kept-documents")
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """Of linked documents the one with the smallest id, with all its columns.
+
+    Rows with equal id and text are one document, of which one row stays. A document
+    without an id stays if it is linked to none that has one; of several such linked
+    ones, one stays. Documents without words are linked to nothing and stay.
+    """
+    docs = _without_repeated_rows(docs)
+    read, found = _components(docs, words, percent)
+    first = found.groupBy("component").agg(F.min("member").alias("member")).select("member")
+    kept = first.unionByName(read.filter("n_shingles = 0").select(_document().alias("member")))
+    kept = stored(kept.select(F.col("member.doc_id").alias("_doc"), F.col("member.text_key").alias("_key")), "kept-documents")
+    same = docs["doc_id"].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs["text"]) == kept["_key"])
+    return docs.join(kept, same, "left_semi")
 
 
 def similarity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
