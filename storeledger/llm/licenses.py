@@ -3,8 +3,10 @@
 Texts are read as words, A-Z in lower case. A few keywords, such as *license* or
 *spdx*, decide which places are looked at: only the rules of the keyword that
 stands there are tried, on the words around it. Rules are regular expressions in
-which the keyword is put in angle brackets. There is one for each license and
-each form of statement, in order of how sure they are.
+which the keyword is put in angle brackets. Sentences of the common license texts
+have rules of their own. The others are made of each form of statement and each
+license's name and version, which may stand on either side of the word *license*.
+They are in order of how sure they are.
 
 Of overlapping detections, those that lie within one of a surer rule are left
 out. Base phrases always stay.
@@ -16,6 +18,7 @@ get equal results; places count words from 0.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,24 +33,43 @@ BASE = [
     ("<cc> by nc", "cc-by-nc"),
 ]
 
-#: Forms of a statement, surest first: rule and score. NAME stands for a license's name.
+#: Sentences of the license texts themselves.
+TEXTS = [
+    ("permission is hereby <granted> free of charge to any person obtaining", "mit"),
+    ("permission is hereby <granted> free of charge to any person or organization obtaining", "bsl-1"),
+    ("permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby <granted>", "isc"),
+    ("<redistribution> and use in source and binary forms with or without modification are permitted", "bsd"),
+    ("may be used to <endorse> or promote products derived from", "bsd-3-clause"),
+    ("free and <unencumbered> software released into the public domain", "unlicense"),
+]
+
+#: Forms of a statement, surest first: what stands before the name, what may follow it, and score.
 FORMS = [
-    ("spdx license <identifier> NAME", 1.0),
-    ("<licensed> under( the)?( terms of the)? NAME", 0.9),
-    ("under( the)?( terms of( the)?)? NAME( software)? <license>", 0.9),
-    ("(released|distributed|available|published) under( the)? NAME <license>", 0.9),
-    ("subject to( the)?( terms of the)? NAME <license>", 0.8),
-    ("NAME <license>( version)?( \\d+)?( \\d+)?", 0.6),
-    ("<license> NAME", 0.5),
+    ("spdx license <identifier> ", "( license)?", 1.0),
+    ("<licensed> under( the)?( terms of( the)?)? ", "(( software)? license)?", 0.9),
+    ("under( the)?( terms( and conditions)? of( the)?)? ", "( software)? <license>", 0.9),
+    ("subject to( the)?( terms of( the)?)? ", "( software)? <license>", 0.8),
+    ("", "( software)? <license>", 0.6),
+    ("<license> ", "(( software)? license)?", 0.5),
 ]
 
-#: Labels and the names of licenses, in words as texts have them.
+#: Names of licenses, in words as texts have them, and the label of each version. The first
+#: version is meant where none is given. A name that holds another one comes before it.
+VERSIONED = [
+    ("(agpl|affero general public)", {"agpl-3": "3", "agpl-1": "1"}),
+    ("library general public", {"lgpl-2": "2"}),
+    ("(lgpl|lesser general public)", {"lgpl-3": "3", "lgpl-2": "2"}),
+    ("(gpl|(?<!affero )(?<!lesser )(?<!library )general public)", {"gpl-3": "3", "gpl-2": "2", "gpl-1": "1"}),
+    ("(gfdl|free documentation)", {"gfdl-1": "1"}),
+    ("apache", {"apache-2": "2", "apache-1": "1"}),
+    ("(mpl|mozilla public)", {"mpl-2": "2", "mpl-1": "1"}),
+    ("(epl|eclipse public)", {"epl-2": "2", "epl-1": "1"}),
+]
+
+#: Labels and names of licenses whose version makes no difference.
 NAMES = {
     "0bsd": "(0bsd|zero clause bsd)",
     "afl-3": "(afl 3 0|academic free)",
-    "agpl-3": "(agpl( v?3)?( 0)?|(gnu )?affero general public)",
-    "apache-1": "apache( software)? 1 [01]",
-    "apache-2": "apache( 2( 0)?)?",
     "apsl-2": "(apsl 2 0|apple public source)",
     "artistic-2": "artistic( 2 0)?",
     "beerware": "beerware",
@@ -65,19 +87,10 @@ NAMES = {
     "cecill-2": "cecill( 2 [01])?",
     "cpl-1": "(cpl 1 0|common public)",
     "ecl-2": "(ecl 2 0|educational community)",
-    "epl-1": "(epl 1 0|eclipse public 1 0)",
-    "epl-2": "(epl 2 0|eclipse public)",
     "eupl-1": "(eupl( 1 [0-2])?|european union public)",
-    "gfdl-1": "(gfdl( 1 [1-3])?|gnu free documentation)",
-    "gpl-2": "(gnu )?(gpl v?2( 0)?( only| or later)?|general public v?2)",
-    "gpl-3": "(gnu )?(gpl( v?3)?( 0)?( only| or later)?|general public)",
     "isc": "isc",
-    "lgpl-2": "(gnu )?(lgpl v?2( [01])?( only| or later)?|library general public)",
-    "lgpl-3": "(gnu )?(lgpl( v?3)?( 0)?( only| or later)?|lesser general public)",
     "lppl-1": "(lppl( 1 3[ac])?|latex project public)",
     "mit": "(mit|expat|x11)",
-    "mpl-1": "(mpl 1 1|mozilla public 1 1)",
-    "mpl-2": "(mpl( 2 0)?|mozilla public)",
     "ms-pl": "(ms pl|microsoft public)",
     "ms-rl": "(ms rl|microsoft reciprocal)",
     "ncsa": "(ncsa|university of illinois( ncsa)?)",
@@ -101,22 +114,47 @@ NAMES = {
 }
 
 #: Words on either side of a keyword that rules can see.
-AROUND = 12
+AROUND = 24
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD, _GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _version(number: str) -> str:
+    """A version as it follows a name, also in '..., either version 2 of the License'."""
+    published = "( as published by the free software foundation)?( either)?"
+    return f"({published}( version| ver| v)? ?v?{number}(?![0-9a-z])( [0-9](?![0-9a-z]))?( only| or later)?)"
+
+
+def _statements(before: str, after: str) -> list[tuple[str, str]]:
+    """The rules of one form: pattern and label."""
+    found = []
+    for name, versions in VERSIONED:
+        for place, (label, number) in enumerate(versions.items()):
+            own, ahead = _version(number), f"version {number}( [0-9])? of( the)? "
+            if place:
+                stated = f"(gnu )?{name}({own}{after}|{after}{own})"
+                found.append((f"{before}({ahead}(gnu )?{name}{after}|{stated})", label))
+                continue
+            others = f"[{''.join(versions.values()).replace(number, '')}]"
+            lead = free = ""
+            if len(versions) > 1:  # No other version stands on either side of the name.
+                lead = f"(?<!version {others}( [0-9])? of( the)?( gnu)? )"
+                free = f"(?!(( software)? <?license>?)?{_version(others)})"
+            found.append((f"{before}({ahead})?(gnu )?{lead}{name}{free}{own}?{after}{own}?", label))
+    return found + [(f"{before}{name}{after}", label) for label, name in NAMES.items()]
+
+
 def rules() -> list[dict]:
     """All rules in order: place in the order, keyword, pattern, label, score and whether it is a base phrase."""
     signatures = [(rule, label, 1.0, True) for rule, label in BASE]
-    signatures += [
-        (form.replace("NAME", name), label, score, False) for form, score in FORMS for label, name in NAMES.items()
-    ]
+    signatures += [(rule, label, 1.0, False) for rule, label in TEXTS]
+    for before, after, score in FORMS:
+        signatures += [(rule, label, score, False) for rule, label in _statements(before, after)]
     return [
         {
             "rule": place,
-            "keyword": rule.split("<")[1].split(">")[0],
+            "keyword": re.search("<([a-z]+)>", rule)[1],
             "pattern": f"(?<= ){rule}(?= )",
             "label": label,
             "score": score,
