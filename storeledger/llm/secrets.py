@@ -6,9 +6,10 @@ such as a short password or a bare 40-character key, look like much other text.
 They are reported only if a complementary part stands within ``SCOPE`` characters:
 a user or access identifier, or an endpoint such as a URL or host name.
 
-Parts are joined by intervals: the text is cut into cells as wide as the scope,
-and a candidate meets only parts in its own cell and the two beside it. No cell
-holds more parts than its characters allow, however many a text has.
+Parts are joined by intervals: the text is cut into cells as wide as the scope.
+A part of any length lies in every cell that it touches, and a candidate meets the
+parts in the cells that it touches when widened by the scope. No cell holds more
+parts than its characters allow, however many a text has.
 
 Defined results: null and empty texts have no secrets; equal rows get equal
 results; positions count code points, and ends are exclusive.
@@ -69,11 +70,15 @@ def linked_candidates(parts: DataFrame, keys: list[str], scope: int = SCOPE) ->
 
     ``parts`` has the columns ``keys``, ``weak`` and ``complements``.
     """
-    cell = F.floor(F.col("part.start") / scope)
+
+    def cells(around: int) -> Column:
+        first, last = F.col("part.start") - around, F.col("part.end") + around
+        return F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope)))
+
     weak = parts.select(*keys, F.explode("weak").alias("part"))
-    weak = weak.select("*", F.explode(F.array(cell - 1, cell, cell + 1)).alias("_cell"))
+    weak = weak.select("*", cells(scope).alias("_cell"))
     others = parts.select(*[F.col(k).alias(f"_{k}") for k in keys], F.explode("complements").alias("part"))
-    others = others.select("*", cell.alias("_at"), F.col("part").alias("_other")).drop("part")
+    others = others.select("*", cells(0).alias("_at"), F.col("part").alias("_other")).drop("part")
     near = (F.col("_other.start") <= F.col("part.end") + scope) & (F.col("_other.end") >= F.col("part.start") - scope)
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     linked = weak.join(others, [*same, F.col("_cell") == F.col("_at"), near], "left_semi")
