@@ -1,7 +1,11 @@
 """Order MinHash fingerprints, which tell how far two texts are apart in edits.
 
 A text's k-mers are its windows of ``WORDS`` words; the windows at its start have
-fewer. The n-th occurrence of a k-mer counts as an element of its own, so that
+fewer. Scripts that put no spaces between words, such as Chinese or Thai, and runs
+of more than ``LONGEST`` characters, such as minified code, have no words to go by;
+there, each character counts as a word.
+
+The n-th occurrence of a k-mer counts as an element of its own, so that
 repetitions matter. A hash deals the elements to ``SLOTS`` slots, and each slot
 selects the ``PICKED`` elements with the smallest hashes. Their hashes, in the
 order in which they stand in the text, are hashed to one number. Moving parts of
@@ -22,15 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storeledger.llm.tables import corpus_table, stored
+from storeledger.llm.tables import corpus_table, quoted, stored
 from storeledger.operators.sequence import id_bucket, neighbour_values
 
 WORDS = 5
+#: Longer runs without white space are read by character.
+LONGEST = 40
 SLOT_BITS = 6
 PICKED = 2
 #: Consecutive ids that are put in order together.
 ID_RANGE = 1024
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = quoted(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]")
+
 # An element is one long: a hash in the upper 36 bits, and the place in the text below.
 _PLACE_BITS = 28
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -51,7 +60,13 @@ def _slot(element: str) -> str:
 
 def fingerprint(text: str) -> Column:
     """The numbers of all slots in use, as an array, for the SQL expression ``text``."""
-    hashed = f"""transform(filter(split({text}, '[ \\\\x09-\\\\x0D]+'), w -> w <> ''), w -> xxhash64(w))"""
+    runs_of_text = f"filter(split({text}, '[ \\\\x09-\\\\x0D]+'), w -> w <> '')"
+    by_character = f"length(w) > {LONGEST} OR (t.unspaced AND rlike(w, {_UNSPACED}))"
+    pieces = f"""transform(array(struct({runs_of_text} AS found, rlike({text}, {_UNSPACED}) AS unspaced)), t ->
+                  if(t.unspaced OR exists(t.found, w -> length(w) > {LONGEST}),
+                     flatten(transform(t.found, w -> if({by_character}, split(w, ''), array(w)))),
+                     t.found))[0]"""
+    hashed = f"transform({pieces}, w -> xxhash64(w))"
     kmers = f"array_sort(transform(words, (w, i) -> {_packed(f'xxhash64({_KMER})', 'i')}))"
     # Where the runs of equal k-mers begin; later occurrences get a hash of their own.
     runs = f"""filter(sequence(0, size(kmers) - 1),
