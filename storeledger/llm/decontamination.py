@@ -13,8 +13,8 @@ block holds thousands of items; with more blocks, each batch of documents is
 scanned once per block.
 
 Defined results: null and empty texts have no words and no hits; items without
-words or with a null text occur nowhere; an item id that repeats counts once;
-equal rows get equal results; other columns are kept as they are.
+words or with a null text occur nowhere; an item id that repeats counts once; the
+words of an item without an id count as hit, but it adds nothing to ``items``; equal rows get equal results; other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -68,13 +68,13 @@ def _letter(number: int) -> str:
 class Patterns:
     """The automaton over one block of items ``(item_id, words)``."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.letters: dict[bytes, str] = {}
         owners: dict[str, set[str]] = {}
         for item, words in items:
             coded = "".join(self.letters.setdefault(w, _letter(len(self.letters))) for w in words)
             for start in range(max(1, len(coded) - window + 1)):
-                owners.setdefault(coded[start : start + window], set()).add(item)
+                owners.setdefault(coded[start : start + window], set()).update([] if item is None else [item])
         self.automaton = ahocorasick.Automaton()
         for pattern, found_in in owners.items():
             self.automaton.add_word(pattern, (len(pattern), tuple(found_in)))
@@ -139,8 +139,8 @@ def _scan(texts: pa.Array, blocks: list) -> pa.Array:
 def _blocks(benchmark: DataFrame):
     """Broadcast blocks of items; the driver holds one block at a time."""
     context = benchmark.sparkSession.sparkContext
-    wanted = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna()
-    block: list[tuple[str, list[bytes]]] = []
+    wanted = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset=["text"])
+    block: list[tuple[str | None, list[bytes]]] = []
     size = 0
     for item, text in wanted.toLocalIterator():
         words = words_of(bytes(text))
