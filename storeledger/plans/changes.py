@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import changes as ops
+from storeledger.operators.accounts import merge_accounts
 from storeledger.operators.runtime import materialize
 from storeledger.sources.tables import load_tables, read_table, write_table
 
@@ -135,3 +136,9 @@ def validated_append_customers(
         rows = ops.new_customers(customers, signups, _max_id(customers, "customer_id"), F.lit(as_of))
         write_table(customers.unionByName(rows.drop("signup_id")), out_dir, "customers")
     return violations
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Customers who share an email as one account, with their orders moved to it and what it spent."""
+    customers, orders = read_table(spark, folder, "customers"), read_table(spark, folder, "purchase_orders")
+    return _write(merge_accounts(customers, orders), out_dir)

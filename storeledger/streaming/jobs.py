@@ -16,14 +16,14 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.baskets import parse_baskets
 from storeledger.operators import fulfilment
 from storeledger.operators.baskets import lines_of
 from storeledger.operators.runtime import bounded_broadcast, scratch_folder
-from storeledger.operators.sequence import gapless_numbers
+from storeledger.operators.sequence import gapless_numbers, running_sums_before
 from storeledger.sources.schemas import MONEY_SUM, SCHEMAS
 from storeledger.sources.tables import read_table, table_path
 
@@ -207,12 +207,14 @@ def stream_basket_lines(
 
 
 
+def _arrival_minute(column: str) -> Column:
+    """Minutes since 1970 of a time without a zone; rows are put in order minute by minute."""
+    day = F.datediff(F.col(column).cast("date"), F.lit("1970-01-01").cast("date"))
+    return day.cast("long") * 1440 + F.hour(column) * 60 + F.minute(column)
 
-def stream_place_orders_partial(
-    spark: SparkSession, folder: str, as_of: str = "2026-12-31", out_dir: str | None = None,
-    checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Place requests with partial fills as they arrive, carrying stock between batches.
+
+def _place_as_they_arrive(spark, folder, place, as_of, out_dir, checkpoint_dir, max_files_per_trigger) -> DataFrame:
+    """Place requests as they arrive with ``place``, carrying stock and ids between batches.
 
     Requests are handled in order of ``received_at``, ties by ``request_id``.
     Batch ``n`` reads the stock and the last ids left by batch ``n - 1`` from
@@ -220,7 +222,6 @@ def stream_place_orders_partial(
     state under ``batch_id=n``; a replayed batch recomputes from the same
     state and replaces its own output.
     """
-    out_dir, checkpoint_dir = _folders(spark, "place-orders-partial", out_dir, checkpoint_dir)
     products = read_table(spark, folder, "products")
     customers = read_table(spark, folder, "customers")
     first_state = {
@@ -241,18 +242,14 @@ def stream_place_orders_partial(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stock, last_order, last_line = state_before(batch_id)
-        # A batch mostly covers one day, so requests are numbered by the minute.
-        day = F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date"))
-        arrival = day.cast("long") * 1440 + F.hour("received_at") * 60 + F.minute("received_at")
-        ordered = gapless_numbers(batch, ["received_at", "request_id"], arrival, name="_seq")
-        result = fulfilment.place_partial_orders(
-            ordered, customers, stock, last_order, last_line, F.to_date(F.lit(as_of)), seq=F.col("_seq")
-        )
+        ordered = gapless_numbers(batch, ["received_at", "request_id"], _arrival_minute("received_at"), name="_seq")
+        result = place(ordered, customers, stock, last_order, last_line, F.to_date(F.lit(as_of)), seq=F.col("_seq"))
         base = f"{out_dir}/batches/batch_id={batch_id}"
         result.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
         result.lines.write.mode("overwrite").parquet(f"{base}/order_lines")
         result.headers().write.mode("overwrite").parquet(f"{base}/orders")
-        result.line_outcomes.write.mode("overwrite").parquet(f"{base}/line_outcomes")
+        if result.line_outcomes is not None:
+            result.line_outcomes.write.mode("overwrite").parquet(f"{base}/line_outcomes")
         written = spark.read.parquet(f"{base}/order_lines")
         top = written.agg(F.max("order_id").alias("o"), F.max("order_detail_id").alias("d")).first()
         ids = spark.createDataFrame(
@@ -266,3 +263,61 @@ def stream_place_orders_partial(
     _run(requests.writeStream.foreachBatch(write), checkpoint_dir)
     outcomes = spark.read.parquet(f"{out_dir}/batches/*/outcomes")
     return outcomes.select("request_id", "status", "order_id", "reason")
+
+
+def stream_place_orders_partial(
+    spark: SparkSession, folder: str, as_of: str = "2026-12-31", out_dir: str | None = None,
+    checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Place requests with partial fills as they arrive, carrying stock between batches."""
+    folders = _folders(spark, "place-orders-partial", out_dir, checkpoint_dir)
+    return _place_as_they_arrive(spark, folder, fulfilment.place_partial_orders, as_of, *folders, max_files_per_trigger)
+
+
+def stream_place_orders_complete(
+    spark: SparkSession, folder: str, as_of: str = "2026-12-31", out_dir: str | None = None,
+    checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Place requests as they arrive, each as a whole order or not at all, carrying stock between batches."""
+    folders = _folders(spark, "place-orders-complete", out_dir, checkpoint_dir)
+    return _place_as_they_arrive(spark, folder, fulfilment.place_whole_orders, as_of, *folders, max_files_per_trigger)
+
+
+def stream_oversold_alerts(
+    spark: SparkSession, folder: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One alert when new order lines take a product's stock below zero, and one when it recovers.
+
+    Lines take effect in order of ``ingested_at``, ties by id. Batch ``n`` starts from
+    the levels that batch ``n - 1`` left in ``<out_dir>/levels`` and replaces only its
+    own alerts and levels when it is repeated. Inside a batch, stock is summed by
+    minute and then by line, so the lines of a product that sells most are never
+    gathered in one task.
+    """
+    out_dir, checkpoint_dir = _folders(spark, "oversold-alerts", out_dir, checkpoint_dir)
+    opening = read_table(spark, folder, "products").where(F.col("stock").isNotNull())
+    opening = opening.select("product_id", F.col("stock").cast("long").alias("level"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        levels = spark.read.parquet(f"{out_dir}/levels/batch_id={batch_id - 1}") if batch_id else opening
+        events = batch.select("order_detail_id", "product_id", "quantity", "ingested_at").persist()
+        moves = running_sums_before(
+            events.join(bounded_broadcast(levels), "product_id"), ["product_id"], ["ingested_at", "order_detail_id"],
+            _arrival_minute("ingested_at"), {"sold": F.col("quantity")},
+        )
+        before = F.col("level") - F.col("sold")
+        after = before - F.col("quantity")
+        alert = F.when((before >= 0) & (after < 0), "oversold").when((before < 0) & (after >= 0), "recovered")
+        alerts = moves.select("order_detail_id", "product_id", alert.alias("alert"), after.alias("stock_level"))
+        _batch_sink(f"{out_dir}/alerts")(alerts.where(F.col("alert").isNotNull()), batch_id)
+
+        sold = events.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+        left = F.col("level") - F.coalesce("sold", F.lit(0))
+        _batch_sink(f"{out_dir}/levels")(
+            levels.join(sold, "product_id", "left").select("product_id", left.alias("level")), batch_id
+        )
+        events.unpersist()
+
+    _run(_distinct_events(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint_dir)
+    return spark.read.parquet(f"{out_dir}/alerts").drop("batch_id")

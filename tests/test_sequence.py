@@ -57,6 +57,7 @@ def test_neighbour_values(spark, width, seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_running_sums_before_plain_window(spark, seed):
     df = spark.createDataFrame(_rows(seed), SCHEMA).where("k is not null")
-    plain = running_sums_before(df, ["k"], ["id"], None, {"before": F.col("v")})
+    before = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.withColumn("before", F.coalesce(F.sum("v").over(before), F.lit(0)))
     bucketed = running_sums_before(df, ["k"], ["id"], id_bucket("id", 7), {"before": F.col("v")})
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))

@@ -15,12 +15,14 @@ from tests.compare import assert_same, canonical, duck, spark_rows
 STATIC = ("products", "customers", "purchase_orders", "order_details")
 
 
-def _stage(src, dest, streamed):
-    """Copy static tables; return a function adding the next slice of the streamed table."""
+def _stage(src, dest, streamed, arrival=()):
+    """Copy static tables; return a function adding the next slice of the streamed table, in order of ``arrival``."""
     os.makedirs(dest, exist_ok=True)
     for name in STATIC:
         shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dest, f"{name}.parquet"))
     table = pq.read_table(os.path.join(src, f"{streamed}.parquet"))
+    if arrival:
+        table = table.sort_by([(column, "ascending") for column in arrival])
     part_dir = os.path.join(dest, f"{streamed}.parquet")
     os.makedirs(part_dir)
     state = {"next": 0, "offset": 0}
@@ -36,9 +38,9 @@ def _stage(src, dest, streamed):
     return add
 
 
-def _run_twice(spark, job, src, scratch, streamed, **kw):
+def _run_twice(spark, job, src, scratch, streamed, arrival=(), **kw):
     data = os.path.join(scratch, "data")
-    add = _stage(src, data, streamed)
+    add = _stage(src, data, streamed, arrival)
     out = os.path.join(scratch, "out")
     add(0.3)
     add(0.5)
@@ -101,3 +103,43 @@ def test_stream_place_orders_partial_other_split(spark, root, scratch):
     top = max(r.order_id for r in spark.read.parquet(f"{src}/purchase_orders.parquet").collect())
     want, _, _ = brute.place_serial(reqs, custs, prods, top, "partial")
     assert sorted(tuple(r) for r in result.collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_stream_place_orders_complete_after_restart(spark, root, scratch, table):
+    src = os.path.join(root, table)
+    arrival = ("received_at", "request_id")
+    result = _run_twice(spark, jobs.stream_place_orders_complete, src, scratch, "order_requests", arrival)
+    rows = [r.asDict() for r in spark.read.parquet(f"{src}/order_requests.parquet").collect()]
+    reqs = sorted(rows, key=lambda r: (r["received_at"], r["request_id"]))
+    custs = {r.customer_id for r in spark.read.parquet(f"{src}/customers.parquet").collect()}
+    prods = {r.product_id: (r.price, r.stock) for r in spark.read.parquet(f"{src}/products.parquet").collect()}
+    top = max(r.order_id for r in spark.read.parquet(f"{src}/purchase_orders.parquet").collect())
+    want, _, _ = brute.place_serial(reqs, custs, prods, top, "complete")
+    assert sorted(tuple(r) for r in result.collect()) == sorted(want)
+
+
+def _alerts(events, stock):
+    """Alerts of distinct events, one at a time."""
+    found = []
+    once = {e.order_detail_id: e for e in events}
+    for e in sorted(once.values(), key=lambda e: (e.ingested_at, e.order_detail_id)):
+        before = stock.get(e.product_id)
+        if before is None:
+            continue
+        after = stock[e.product_id] = before - e.quantity
+        if (before < 0) != (after < 0):
+            found.append((e.order_detail_id, e.product_id, "oversold" if after < 0 else "recovered", after))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_stream_oversold_alerts_after_restart(spark, root, scratch, table):
+    src = os.path.join(root, table)
+    arrival = ("ingested_at", "order_detail_id")
+    result = _run_twice(spark, jobs.stream_oversold_alerts, src, scratch, "line_events", arrival)
+    events = spark.read.parquet(f"{src}/line_events.parquet").collect()
+    stock = {r.product_id: r.stock for r in spark.read.parquet(f"{src}/products.parquet").collect()}
+    want = _alerts(events, stock)
+    assert want
+    assert sorted(map(tuple, result.collect())) == want
