@@ -1,10 +1,13 @@
-"""Reading corpus tables and keeping intermediate results in shared storage."""
+"""Reading corpus tables and searching texts in SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators.runtime import scratch_folder
+from storeledger.operators.runtime import stored
+
+
+__all__ = ["corpus_table", "match_spans", "quoted", "stored"]
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,17 +15,6 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder in shared storage and read it back.
-
-    This cuts the lineage in a way that survives lost executors, evaluates
-    costly columns once, and gives the optimizer the true size of the table.
-    """
-    folder = scratch_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def quoted(text: str) -> str:
     """A text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
