@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storeledger.operators import changes as ops
 from storeledger.operators.accounts import merge_accounts
 from storeledger.operators.runtime import materialize
+from storeledger.operators.valuation import value_of_changes as valued_changes
 from storeledger.sources.tables import load_tables, read_table, write_table
 
 
@@ -142,3 +143,9 @@ def merge_duplicate_accounts(spark: SparkSession, folder: str, out_dir: str | No
     """Customers who share an email as one account, with their orders moved to it and what it spent."""
     customers, orders = read_table(spark, folder, "customers"), read_table(spark, folder, "purchase_orders")
     return _write(merge_accounts(customers, orders), out_dir)
+
+
+def value_of_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted quantity change with its money value, at the price last paid before it."""
+    t = load_tables(spark, folder, ("quantity_changes", "order_details", "purchase_orders"))
+    return valued_changes(*t.values())
