@@ -7,8 +7,10 @@ between different texts count, and none is missed:
 1. Documents with equal tokens form one class, of which one member goes on.
 2. Tokens are put in one order, frequent ones last. Linked documents must share a
    certain number of the first tokens of each, so a class with fewer tokens that
-   any other class has among its first can't link. Of the rest, classes that share
-   a first token, directly or through others, are candidates for each other.
+   another class of a similar size has among its first can't link. Of the rest,
+   classes that share a first token, directly or through others, are candidates for
+   each other. Most tokens occur once and are dropped after a count over packed
+   tokens, a few bytes each.
 3. Candidates are cut into blocks of bounded size, and each pair of blocks is one
    piece of work. There, similar documents are put into groups, and a matrix says
    which token occurs in which group. It bounds the overlap of a document with
@@ -28,10 +30,12 @@ document has an id has none either.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +48,10 @@ FREQUENT_TOKENS = 500_000
 #: Bytes of tokens in a block of candidates.
 BLOCK_BYTES = 64_000_000
 GROUP = 32
+#: Bits of the filter that keeps texts from being shuffled for nothing; 16 MB, whatever the size of the corpus.
+FILTER_BITS = 2**27
+#: First tokens counted in one task, and packed at a time.
+COUNTED_TOKENS = 2_000_000
 #: Times that classes with too few shared tokens are left out, each time among what the last one left.
 FILTERS = 3
 
@@ -108,14 +116,13 @@ def _first_tokens(tokens: np.ndarray, percent: int, frequent: tuple[np.ndarray,
     return tokens[np.lexsort((tokens, np.where(known[at] == tokens, counts[at], 0)))][:many]
 
 
-def _read_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: number of tokens, a digest of them all and the first tokens."""
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, words))
+def _read_sets(texts: DataFrame, words: int, percent: int, frequent=None) -> DataFrame:
+    """Per document: number of tokens, a digest of them all and, given the ``frequent`` ones, the first tokens."""
 
     def read(batches):
         for batch in batches:
             sets = _sets(batch, words)
-            first = [_first_tokens(s, percent, frequent.value).view(np.int64) for s in sets]
+            first = [_first_tokens(s, percent, frequent.value).view(np.int64) if frequent else None for s in sets]
             columns = [
                 batch.column("doc_id"),
                 batch.column("text_key"),
@@ -147,8 +154,11 @@ class TokenGroups:
         self.least, self.most = np.minimum.reduceat(self.sizes, edges), np.maximum.reduceat(self.sizes, edges)
         self.marked = np.zeros(len(self.tokens), dtype=bool)
 
-    def links(self, query: np.ndarray, percent: int) -> list[int]:
-        """The documents that link to ``query``, as places in the list given."""
+    def links(self, query: np.ndarray, percent: int, linked: Callable[[int], bool] = lambda _: False) -> list[int]:
+        """The documents that link to ``query``, as places in the list given.
+
+        Groups of which ``linked`` says that all members are known to belong to it are not opened.
+        """
         at = np.searchsorted(self.tokens, query)
         known = at[(at < len(self.tokens)) & (self.tokens[np.minimum(at, len(self.tokens) - 1)] == query)]
         if 100 * len(known) < percent * len(query):
@@ -162,6 +172,8 @@ class TokenGroups:
         self.marked[known] = True
         found: list[int] = []
         for group in np.flatnonzero(possible):
+            if linked(group):
+                continue
             first, last = group * GROUP, min((group + 1) * GROUP, len(self.sizes))
             members = self.flat[self.starts[first] : self.starts[last]]
             shared = np.add.reduceat(self.marked[members], self.starts[first:last] - self.starts[first], dtype=np.int64)
@@ -184,8 +196,18 @@ def _linked(ids: list[int], sets: list[np.ndarray], half: list[int], percent: in
     others = [i for i, h in enumerate(half) if h == 1] or queries
     if queries:
         groups = TokenGroups([sets[i] for i in others])
+        whole: dict[int, int] = {}  # groups that lie in one component, with a member
+
+        def linked(group: int) -> bool:
+            if group not in whole:
+                members = groups.order[group * GROUP : (group + 1) * GROUP]
+                if len({root(others[m]) for m in members}) > 1:
+                    return False
+                whole[group] = others[members[0]]
+            return root(whole[group]) == root(i)
+
         for i in queries:
-            for place in groups.links(sets[i], percent):
+            for place in groups.links(sets[i], percent, linked):
                 a, b = root(i), root(others[place])
                 if a != b:
                     low, high = (a, b) if ids[a] < ids[b] else (b, a)
@@ -200,7 +222,8 @@ def _links(texts: DataFrame, classes: DataFrame, candidates: DataFrame, words: i
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     members = classes.select("id", F.col("member.doc_id").alias("_doc"), F.col("member.text_key").alias("_key"))
     placed = stored(placed.join(members, "id"), "placed-candidates")
-    chosen = texts.join(placed, _same_document())
+    maybe = _marked(texts, placed).filter("_maybe").drop("_maybe")
+    chosen = maybe.join(placed, _same_document())
     # A document meets those of its own block and of every other block of its part.
     pieces = chosen.select(
         "part", "id", "text", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -233,6 +256,77 @@ def _links(texts: DataFrame, classes: DataFrame, candidates: DataFrame, words: i
     return ordered.mapInArrow(compare, "a long, b long").filter("a <> b")
 
 
+def _chained(token: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For rows in order of token and size: whether each could link to the one before, and to the one after."""
+    near = (token[1:] == token[:-1]) & (100 * size[:-1].astype(np.int64) >= percent * size[1:].astype(np.int64))
+    return np.concatenate([[False], near]), np.concatenate([near, [False]])
+
+
+def _meeting_tokens(classes: DataFrame, percent: int) -> DataFrame:
+    """The tokens ``(id, size, token)`` that another class of a similar size has among its ``first``, too.
+
+    Tokens are dealt to tasks by ranges and counted there. Before that, every task
+    chains its own classes by token and size. Whatever size another class has, the
+    nearest of a chain is its first or last one, so the others have been counted
+    already and are spread over further tasks. So a token of very many classes
+    meets in no task more than twice for each chain of each task before.
+    """
+    total = classes.agg(F.sum(F.size("first"))).first()[0] or 0
+    ranges = -(-total // COUNTED_TOKENS) or 1
+    kinds = {"tokens": np.uint32, "ids": np.int64, "sizes": np.uint32, "met": np.bool_}
+
+    def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        first = table["first"].combine_chunks()
+        lengths = pc.list_value_length(first).to_numpy()
+        ids, sizes = (np.repeat(table[c].to_numpy(), lengths) for c in ("id", "size"))
+        tokens = first.flatten().to_numpy().view(np.uint64)
+        mixed = (tokens ^ (tokens >> np.uint64(31))) * _MIX[0]
+        at = ((mixed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((sizes, mixed))
+        before, after = _chained(mixed[order], sizes[order], percent)
+        inside, met = np.zeros(len(order), bool), np.zeros(len(order), bool)
+        inside[order], met[order] = before & after, before | after
+
+        order = np.lexsort((ids, inside, at))  # by id, as equal neighbours take little space
+        group = (2 * at + inside)[order]
+        cuts = np.concatenate([[0], np.flatnonzero(group[1:] != group[:-1]) + 1, [len(group)]])
+        columns = {"tokens": mixed, "ids": ids, "sizes": sizes, "met": met}
+        packed = [columns[c][order].astype(kind) for c, kind in kinds.items()]
+        pieces = [[part[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)] for part in packed]
+        range_, spread = np.divmod(group[cuts[:-1]], 2)
+        head = [pa.array(range_, pa.int64()), pa.array(spread * (1 + ids[0]), pa.int64())]  # no other task has this id
+        return pa.RecordBatch.from_arrays([*head, *[pa.array(p, pa.binary()) for p in pieces]], ["range", "spread", *kinds])
+
+    def deal(batches):
+        waiting, held = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            held += len(batch.column("first").flatten())
+            if held >= COUNTED_TOKENS:
+                yield pack(waiting)
+                waiting, held = [], 0
+        if held:
+            yield pack(waiting)
+
+    def count(batches):
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        for (range_, spread), piece in groupby(rows, key=lambda row: row[:2]):
+            parts = zip(*[row[2:] for row in piece], strict=True)
+            tokens, ids, sizes, met = (np.frombuffer(b"".join(p), k) for p, k in zip(parts, kinds.values(), strict=True))
+            if not spread:
+                order = np.lexsort((sizes, tokens))
+                before, after = _chained(tokens[order], sizes[order], percent)
+                tokens, ids, sizes, met = tokens[order], ids[order], sizes[order], met[order] | before | after
+            columns = [ids[met], sizes[met].astype(np.int64), tokens[met].astype(np.int64) | (range_ << 32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "size", "token"])
+
+    packed = ", ".join(f"{c} binary" for c in kinds)
+    dealt = classes.select("id", "size", "first").mapInArrow(deal, f"range long, spread long, {packed}")
+    dealt = dealt.repartition("range", "spread").sortWithinPartitions("range", "spread")
+    return stored(dealt.mapInArrow(count, "id long, size long, token long"), "meeting-tokens")
+
+
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Classes ``(id, size, part)``; those of different parts can't link.
 
@@ -240,14 +334,13 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     neighbouring ranges of sizes. A range ends where the next size is too large to
     link with its beginning.
     """
-    tokens = classes.select("id", "size", F.explode("first").alias("token"))
     least_size = F.ceil(F.col("size") * percent / 100)  # of what a class can link to
     needed = F.least(least_size - F.ceil(least_size * percent / 100), F.floor(least_size / 10)) + 1
+    left = classes
     for _ in range(FILTERS):
-        shared = tokens.groupBy("token").agg(F.count("id").alias("n")).filter("n > 1").select("token")
-        tokens = stored(tokens.join(stored(shared, "shared-tokens"), "token"), "meeting-tokens")
-        enough = tokens.groupBy("id", "size").agg(F.count("token").alias("n")).filter(F.col("n") >= needed)
-        tokens = tokens.join(stored(enough.select("id"), "meeting-classes"), "id")
+        met = _meeting_tokens(left, percent).groupBy("id", "size").agg(F.collect_list("token").alias("first"))
+        left = stored(met.filter(F.size("first") >= needed), "meeting-classes")
+    tokens = left.select("id", "size", F.explode("first").alias("token"))
     sized = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-6)
     meeting = tokens.select("id", "token", F.explode(F.array(sized, sized + 1)).alias("range"))
     meeting = stored(meeting, "meeting-tokens")
@@ -268,6 +361,28 @@ def _same_document() -> Column:
     return F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
 
 
+def _marked(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """``docs`` with ``_maybe``, which is true for all that ``named`` names and for few others.
+
+    One bit per hashed name tells. The bits are sent to every task, so that only the
+    texts concerned need to be shuffled to meet their exact names.
+    """
+
+    def place(*name: Column) -> Column:
+        return F.pmod(F.xxhash64(*name), F.lit(FILTER_BITS)) + 1
+
+    bits = named.select(place(F.col("_doc"), F.col("_key")).alias("_place")).groupBy(
+        F.bitmap_bucket_number("_place").alias("_part")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bits = stored(bits, "named-documents")
+    at = place(docs["doc_id"], F.xxhash64(docs["text"]))
+    byte = F.expr("conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10)").cast("int")
+    found = docs.withColumns({"_at": F.bitmap_bucket_number(at), "_bit": F.bitmap_bit_position(at)})
+    found = found.join(F.broadcast(bits), F.col("_at") == F.col("_part"), "left")
+    maybe = F.coalesce((byte / F.pow(F.lit(2), F.col("_bit") % 8)).cast("int") % 2 == 1, F.lit(False))
+    return found.withColumn("_maybe", maybe).drop("_at", "_bit", "_part", "_bits")
+
+
 def _document() -> Column:
     """What names a document; the smallest one of a component stands for it."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
@@ -276,8 +391,10 @@ def _document() -> Column:
 def _components(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The tokens of every row, and per class its ``digest``, first ``member`` and ``component``."""
     texts = _keyed(docs)
-    read = stored(_read_sets(texts, words, percent), "token-sets")
-    classes = read.filter("n_shingles > 0").groupBy("digest").agg(
+    read = stored(_read_sets(texts, words, percent).drop("first"), "token-sets")
+    # First tokens are made in a second reading, as storing them for every copy takes more than reading the texts.
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, words))
+    classes = _read_sets(texts, words, percent, frequent).filter("n_shingles > 0").groupBy("digest").agg(
         F.min(_document()).alias("member"), F.first("n_shingles").alias("size"), F.first("first").alias("first")
     )
     # Numbers, as ids can be missing or repeat. They hold because the table is written once.
@@ -322,8 +439,14 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     first = found.groupBy("component").agg(F.min("member").alias("member")).select("member")
     kept = first.unionByName(read.filter("n_shingles = 0").select(_document().alias("member")))
     kept = stored(kept.select(F.col("member.doc_id").alias("_doc"), F.col("member.text_key").alias("_key")), "kept-documents")
-    same = docs["doc_id"].eqNullSafe(kept["_doc"]) & (F.xxhash64(docs["text"]) == kept["_key"])
-    return docs.join(kept, same, "left_semi")
+    dropped = stored(
+        read.join(kept, _same_document(), "left_anti").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")),
+        "dropped-documents",
+    )
+    marked = _marked(docs, dropped)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
+    checked = marked.filter("_maybe").join(dropped, same, "left_anti")
+    return marked.filter("NOT _maybe").unionByName(checked).select(docs.columns)
 
 
 def similarity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
