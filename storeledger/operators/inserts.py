@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from storeledger.operators.allocation import SEQ_BUCKET_WIDTH, allocate_lines
 from storeledger.operators.runtime import BROADCAST_MAX_ROWS, materialize
-from storeledger.operators.sequence import gapless_numbers, id_bucket, running_sums_before
+from storeledger.operators.sequence import gapless_numbers, id_bucket, minute_bucket, running_sums_before
 from storeledger.sources.tables import unique_rows
 
-#: Lines that arrive within so many seconds are put in order together.
-ARRIVAL_SECONDS = 900
+#: Lines that arrive within so many minutes are put in order together.
+ARRIVAL_MINUTES = 15
 
 
 @dataclass
@@ -31,7 +31,7 @@ class InsertedLines:
 
 def _checked(events: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame, small: bool) -> DataFrame:
     """Distinct events in order of arrival, with the first reason to refuse them whatever the stock."""
-    arrival = F.floor(F.unix_micros(F.col("ingested_at").cast("timestamp")) / (ARRIVAL_SECONDS * 1_000_000))
+    arrival = minute_bucket("ingested_at", ARRIVAL_MINUTES)
     numbered = gapless_numbers(unique_rows(events, "line_events"), ["ingested_at", "order_detail_id"], arrival)
     taken = lines.select("order_detail_id").distinct().withColumn("_taken", F.lit(True))
     known = orders.select("order_id").distinct().withColumn("_order", F.lit(True))

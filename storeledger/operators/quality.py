@@ -86,6 +86,7 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
             tables[name]
             .where(F.col(key).isNull())
             .select(F.lit(name).alias("table_name"), F.lit(f"not_null:{key}").alias("rule"), F.col(key).alias("row_key"))
+            .distinct()
         )
     return _union(frames)
 

@@ -24,6 +24,12 @@ def id_bucket(column: str, width: int) -> Column:
     return F.floor(F.col(column) / F.lit(width)).cast("long")
 
 
+def minute_bucket(column: str, minutes: int = 1) -> Column:
+    """A bucket of ``minutes`` of a time without a zone, whatever zone the session has."""
+    day = F.datediff(F.col(column).cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return F.floor((day * 1440 + F.hour(column) * 60 + F.minute(column)) / F.lit(minutes)).cast("long")
+
+
 def gapless_numbers(
     df: DataFrame,
     order_cols: list[str],

@@ -16,14 +16,14 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.baskets import parse_baskets
 from storeledger.operators import fulfilment
 from storeledger.operators.baskets import lines_of
 from storeledger.operators.runtime import bounded_broadcast, scratch_folder
-from storeledger.operators.sequence import gapless_numbers, running_sums_before
+from storeledger.operators.sequence import gapless_numbers, minute_bucket, running_sums_before
 from storeledger.sources.schemas import MONEY_SUM, SCHEMAS
 from storeledger.sources.tables import read_table, table_path
 
@@ -207,12 +207,6 @@ def stream_basket_lines(
 
 
 
-def _arrival_minute(column: str) -> Column:
-    """Minutes since 1970 of a time without a zone; rows are put in order minute by minute."""
-    day = F.datediff(F.col(column).cast("date"), F.lit("1970-01-01").cast("date"))
-    return day.cast("long") * 1440 + F.hour(column) * 60 + F.minute(column)
-
-
 def _place_as_they_arrive(spark, folder, place, as_of, out_dir, checkpoint_dir, max_files_per_trigger) -> DataFrame:
     """Place requests as they arrive with ``place``, carrying stock and ids between batches.
 
@@ -242,7 +236,7 @@ def _place_as_they_arrive(spark, folder, place, as_of, out_dir, checkpoint_dir,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stock, last_order, last_line = state_before(batch_id)
-        ordered = gapless_numbers(batch, ["received_at", "request_id"], _arrival_minute("received_at"), name="_seq")
+        ordered = gapless_numbers(batch, ["received_at", "request_id"], minute_bucket("received_at"), name="_seq")
         result = place(ordered, customers, stock, last_order, last_line, F.to_date(F.lit(as_of)), seq=F.col("_seq"))
         base = f"{out_dir}/batches/batch_id={batch_id}"
         result.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
@@ -304,7 +298,7 @@ def stream_oversold_alerts(
         events = batch.select("order_detail_id", "product_id", "quantity", "ingested_at").persist()
         moves = running_sums_before(
             events.join(bounded_broadcast(levels), "product_id"), ["product_id"], ["ingested_at", "order_detail_id"],
-            _arrival_minute("ingested_at"), {"sold": F.col("quantity")},
+            minute_bucket("ingested_at"), {"sold": F.col("quantity")},
         )
         before = F.col("level") - F.col("sold")
         after = before - F.col("quantity")

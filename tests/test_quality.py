@@ -104,3 +104,11 @@ def test_load_summary_keeps_zero_accepted(spark):
     assert got[("products", "accepted")] == 0
     assert got[("products", "not_null:product_name")] == 1
     assert got[("customers", "accepted")] == 0
+
+
+def test_rows_without_an_id_are_reported_once(spark):
+    from storeledger.operators.quality import check_primary_key
+
+    orders = spark.createDataFrame([(None,), (None,), (1,)], "order_id long")
+    rows = check_primary_key({"purchase_orders": orders}).collect()
+    assert [tuple(r) for r in rows] == [("purchase_orders", "not_null:order_id", None)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storeledger.operators.sequence import gapless_numbers, id_bucket, neighbour_values, running_sums_before
+from storeledger.operators.sequence import gapless_numbers, id_bucket, minute_bucket, neighbour_values, running_sums_before
 
 
 def _rows(seed, n=300):
@@ -61,3 +61,15 @@ def test_running_sums_before_plain_window(spark, seed):
     plain = df.withColumn("before", F.coalesce(F.sum("v").over(before), F.lit(0)))
     bucketed = running_sums_before(df, ["k"], ["id"], id_bucket("id", 7), {"before": F.col("v")})
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))
+
+
+def test_minutes_keep_their_order_when_clocks_go_forward(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("""SELECT * FROM VALUES (1, timestamp_ntz'2026-03-08 01:50:00'),
+            (2, timestamp_ntz'2026-03-08 02:40:00'), (3, timestamp_ntz'2026-03-08 03:10:00') AS t(id, at)""")
+        numbered = gapless_numbers(times, ["at"], minute_bucket("at", 15))
+        assert {r.id: r.seq for r in numbered.collect()} == {1: 1, 2: 2, 3: 3}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
