@@ -12,10 +12,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.plans import baskets, changes, fulfilment, quality, reports, sketches
+from storeledger.plans import baskets, changes, fulfilment, layout, quality, reports, rollup, sketches, store_day
 from storeledger.streaming import jobs as streams
 
-MODULES = (reports, quality, changes, baskets, fulfilment, sketches, streams)
+MODULES = (reports, quality, changes, baskets, fulfilment, sketches, rollup, layout, store_day, streams)
 
 
 def available_jobs() -> dict:

@@ -24,7 +24,7 @@ def _refused(step: str, rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).select(F.lit(step).alias("step"), F.col(key).alias("row_key"), "reason")
 
 
-def order_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def _order_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Every order of clean store tables with its number of lines and units."""
     t = load_tables(spark, folder, ("purchase_orders", "order_details"))
     sizes = t["order_details"].groupBy("order_id").agg(
@@ -79,4 +79,4 @@ def run_store_day(
         "order_details": inserted.order_details,
         "refusals": refusals,
     })
-    return order_sizes(spark, published)
+    return _order_sizes(spark, published)

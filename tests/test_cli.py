@@ -7,7 +7,7 @@ from storeledger import cli
 
 def test_every_job_is_available():
     jobs = cli.available_jobs()
-    for name in ("top_customers", "check_data_quality", "place_orders_partial", "stream_stock_levels"):
+    for name in ("top_customers", "check_data_quality", "place_orders_partial", "run_store_day", "stream_stock_levels"):
         assert name in jobs
     assert "placement" not in jobs
     assert "stream_table" not in jobs
