@@ -284,20 +284,25 @@ def purchase_rollup_by_ids(customers, orders, lines, products) -> DataFrame:
     )
 
 
-def products_bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per pair of products, how many orders contain both, and how many contain each.
-
-    Repeated lines count once, and lines of unknown orders or products don't
-    count. Pairs are summed where they arise, before they are shuffled.
-    """
+def ordered_products(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order's different products, as ``order_id, product_id``, without unknown orders and products."""
     catalogue = bounded_broadcast(products.select("product_id"))
-    items = (
+    return (
         lines.select("order_id", "product_id")
         .join(catalogue, "product_id", "left_semi")
         .join(orders.select("order_id"), "order_id", "left_semi")
         .select("order_id", "product_id")
         .distinct()
     )
+
+
+def products_bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per pair of products, how many orders contain both, and how many contain each.
+
+    Repeated lines count once, and lines of unknown orders or products don't
+    count. Pairs are summed where they arise, before they are shuffled.
+    """
+    items = ordered_products(orders, lines, products)
     others = items.select("order_id", F.col("product_id").alias("other_product_id"))
     pairs = (
         items.join(others, "order_id")

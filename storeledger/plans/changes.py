@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storeledger.operators import changes as ops
 from storeledger.operators.accounts import merge_accounts
 from storeledger.operators.runtime import materialize
+from storeledger.operators.settlement import settle_changes
 from storeledger.operators.valuation import value_of_changes as valued_changes
 from storeledger.sources.tables import load_tables, read_table, write_table
 
@@ -149,3 +150,9 @@ def value_of_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted quantity change with its money value, at the price last paid before it."""
     t = load_tables(spark, folder, ("quantity_changes", "order_details", "purchase_orders"))
     return valued_changes(*t.values())
+
+
+def settle_quantity_changes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each quantity change carried through line, order total and stock in turn, or refused with a reason."""
+    t = load_tables(spark, folder, ("quantity_changes", "order_details", "purchase_orders", "products"))
+    return _write(settle_changes(*t.values()), out_dir)

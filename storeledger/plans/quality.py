@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import quality as ops
 from storeledger.operators.runtime import materialize
+from storeledger.operators.similar_emails import similar_customers as close_emails
 from storeledger.sources.schemas import STORE_TABLES
-from storeledger.sources.tables import load_tables, write_table
+from storeledger.sources.tables import load_tables, read_table, write_table
 
 
 def _store(spark, folder, names=STORE_TABLES):
@@ -30,6 +31,11 @@ def check_unique_email(spark: SparkSession, folder: str) -> DataFrame:
     return ops.check_unique_email(_store(spark, folder, ("customers",)))
 
 
+def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customers whose emails differ by two characters at most, for review."""
+    return close_emails(read_table(spark, folder, "customers"))
+
+
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a negative price, stock, total, quantity or subtotal."""
     return ops.check_non_negative(_store(spark, folder))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import reports as ops
+from storeledger.operators.demand import forecast_demand
+from storeledger.operators.product_sets import frequent_sets
 from storeledger.sources.tables import read_table
 
 
@@ -95,6 +97,16 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return ops.products_bought_together(*_t(spark, folder, "purchase_orders", "order_details", "products"))
 
 
+def frequent_product_sets(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
+    """Sets of three or more products that at least min_orders orders contain together."""
+    return frequent_sets(*_t(spark, folder, "purchase_orders", "order_details", "products"), min_orders)
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, as_of: str = "2026-12-31") -> DataFrame:
+    """Units of each product expected to be sold in as_of's month, from the orders before it."""
+    return forecast_demand(*_t(spark, folder, "purchase_orders", "order_details", "products"), as_of)
+
+
 def purchase_rollup_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase rollup with per-customer and overall totals, marked by level."""
     tables = _t(spark, folder, "customers", "purchase_orders", "order_details", "products")
