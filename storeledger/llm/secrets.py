@@ -4,7 +4,8 @@ Strong patterns are reported wherever they stand: assignments to a name such as
 ``password``, cloud access keys and long hexadecimal strings. Weak candidates,
 such as a short password or a bare 40-character key, look like much other text.
 They are reported only if a complementary part stands within ``SCOPE`` characters:
-a user or access identifier, or an endpoint such as a URL or host name.
+a user or access identifier, or an endpoint such as a URL or host name. A candidate
+that overlaps a strong span is the same secret and not reported again.
 
 Parts are joined by intervals: the text is cut into cells as wide as the scope.
 A part of any length lies in every cell that it touches, and a candidate meets the
@@ -103,7 +104,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "linked"
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    return found.join(linked, same, "left").select("doc_id", "strong", F.coalesce("linked", nothing).alias("linked"))
+    new = F.expr("filter(linked, w -> NOT exists(strong, s -> s.start < w.`end` AND s.`end` > w.start))")
+    return found.join(linked, same, "left").select("doc_id", "strong", F.coalesce(new, nothing).alias("linked"))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
