@@ -8,11 +8,12 @@ there, each character counts as a word.
 The n-th occurrence of a k-mer counts as an element of its own, so that
 repetitions matter. A hash deals the elements to ``SLOTS`` slots, and each slot
 selects the ``PICKED`` elements with the smallest hashes. Their hashes, in the
-order in which they stand in the text, are hashed to one number. Moving parts of
-a text changes that order, which a plain set of k-mers would not notice.
+order in which they stand in the text, are hashed to one number, whose upper bits
+name the slot. Moving parts of a text changes that order, which a plain set of
+k-mers would not notice.
 
-The likeness of two fingerprints is the share of slots with equal numbers, to the
-power of ``1 / PICKED``: from 0 to 1.
+The likeness of two fingerprints is the share of equal numbers among the slots that
+either of them uses, to the power of ``1 / PICKED``: from 0 to 1.
 
 Defined results: null and empty texts, and white space alone, have an empty
 fingerprint, like only each other; equal texts have equal fingerprints; a document without an
@@ -42,6 +43,8 @@ _UNSPACED = quoted(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400
 
 # An element is one long: a hash in the upper 36 bits, and the place in the text below.
 _PLACE_BITS = 28
+# A slot's number is an int: the slot in the upper bits, and a hash below.
+_HASH_BITS = 32 - SLOT_BITS
 _PLACE = (1 << _PLACE_BITS) - 1
 _KMER = ", ".join(f"get(words, i - {back})" for back in range(WORDS))
 
@@ -80,7 +83,8 @@ def fingerprint(text: str) -> Column:
                  i -> i = size(picked) - 1 OR {_slot('picked[i + 1]')} <> {_slot('picked[i]')})"""
     in_slot = f"filter(slice(picked, greatest(i - {PICKED - 2}, 1), least(i + 1, {PICKED})), e -> {_slot('e')} = {_slot('picked[i]')})"
     in_order = f"transform(array_sort(transform({in_slot}, e -> struct(e & {_PLACE}L AS place, {_hash('e')} AS h))), e -> e.h)"
-    numbers = f"transform({ends}, i -> int(shiftright(xxhash64({in_order}), 32)))"
+    number = f"shiftleft({_slot('picked[i]')}, {_HASH_BITS}) | shiftrightunsigned(xxhash64({in_order}), {64 - _HASH_BITS})"
+    numbers = f"transform({ends}, i -> int({number}))"
     return F.expr(f"""
         transform(array({hashed}), words -> if(size(words) = 0, CAST(array() AS array<int>),
           transform(array({kmers}), kmers ->
@@ -91,9 +95,13 @@ def fingerprint(text: str) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """From 0, nothing in common, to 1 for equal fingerprints."""
-    most = F.greatest(F.size(one), F.size(other))
-    share = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
-    return F.when(most == 0, 1.0).otherwise(F.pow(share, F.lit(1 / PICKED)))
+
+    def slots(numbers: Column) -> Column:
+        return F.transform(numbers, lambda n: F.shiftright(n, _HASH_BITS))
+
+    used = F.size(F.array_union(slots(one), slots(other)))
+    share = F.size(F.array_intersect(one, other)) / used
+    return F.when(used == 0, 1.0).otherwise(F.pow(share, F.lit(1 / PICKED)))
 
 
 def as_text(numbers: Column) -> Column:
