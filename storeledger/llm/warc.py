@@ -10,6 +10,8 @@ A page whose payload of at least ``REVISIT_BYTES`` bytes is also that of a page
 with a larger id is a ``revisit`` record that refers to the largest such page;
 all other pages are ``response`` records.
 
+Every record bears the time at which it was archived.
+
 Defined results: a null html counts as an empty payload and a null url leaves
 out the target header; rows with one id are separate records; a page without an
 id can't be referred to; an empty table gives an empty archive.
@@ -26,6 +28,8 @@ from storeledger.operators.runtime import scratch_folder
 REVISIT_BYTES = 1000
 _END = "\r\n"
 _URN = "urn:page:"
+#: Names the kind of revisit: the payload is that of the record referred to.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(name: str, value: Column) -> Column:
@@ -35,12 +39,15 @@ def _header(name: str, value: Column) -> Column:
 
 def _header_block() -> Column:
     revisit = F.col("refers_to").isNotNull()
+    archived = F.date_format(F.to_utc_timestamp(F.now(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     lines = [
         F.lit(f"WARC/1.1{_END}"),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", F.concat(F.lit(f"<{_URN}"), F.col("page_id"), F.lit(">"))),
+        _header("WARC-Date", archived),
         _header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
         _header("WARC-Refers-To", F.concat(F.lit(f"<{_URN}"), F.col("refers_to"), F.lit(">"))),
+        _header("WARC-Profile", F.when(revisit, _SAME_PAYLOAD)),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         _header("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))),
         F.lit(_END),
