@@ -8,14 +8,16 @@ of every document, and the fraction ``f`` comes from a sample.
 The sample ranks documents by their random odds ``u / (1 - u)`` divided by the
 odds ``p / (1 - p)`` of their inclusion, and takes them in that order until the
 words are filled. ``u`` is a hash of the document's id, so reruns agree. ``p`` is
-``f``, times the document's weight if there is one.
+``f`` times the square root of the document's size over its source's mean size: long
+documents are taken more often, and short ones keep a chance.
 
 No source's documents are sorted in one task: words are added up per source and
 range of ranks, and only the range in which a source's sample ends is sorted.
 The outcome is one row per source with the rank at which its sample ends, and
 each document compares its own rank with it.
 
-Defined results: a null text has no words and is taken 0 words; a null source is
+Defined results: a null text has no words and is taken 0 words; a source without
+words has a target of 0; a null source is
 a source of its own, the last; rows with one id share a rank, so all or none are
 sampled; an empty table gives an empty mix.
 """
@@ -33,6 +35,7 @@ MOST_COPIES = 3
 RANGES = 4096
 SEED = 20
 
+_CHANCE = ("size", "fraction", "mean_size")
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -42,7 +45,7 @@ def words_in(text: Column) -> Column:
 
 
 def source_targets(totals: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
-    """Add ``target`` to rows ``(source, source_size)``.
+    """Add ``weight`` and ``target`` to rows with ``source`` and ``source_size``.
 
     Sources in code point order, null last, weigh 1, 2, 3 and so on in turn. If
     sources that can't fill their share are met in the order of
@@ -66,7 +69,7 @@ def source_targets(totals: DataFrame, most_copies: int = MOST_COPIES) -> DataFra
         )
     )
     target = F.least("_most", F.coalesce(F.col("_level") * F.col("weight"), F.col("_most")))
-    return t.select("source", "source_size", "weight", target.alias("target"))
+    return t.select(*totals.columns, "weight", target.alias("target"))
 
 
 def _rank(id_col: Column, inclusion: Column) -> Column:
@@ -77,13 +80,14 @@ def _rank(id_col: Column, inclusion: Column) -> Column:
     return odds / (1 + odds)
 
 
-def mix_plan(docs: DataFrame, weight: Column | None = None) -> DataFrame:
+def mix_plan(docs: DataFrame) -> DataFrame:
     """One row per source: its target, whole copies, fraction and where its sample ends.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` in words.
     """
-    totals = stored(docs.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
-    copies = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    sums = F.sum("size").alias("source_size"), F.avg("size").alias("mean_size")
+    totals = stored(docs.groupBy("source").agg(*sums), "mix-sources")
+    copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = stored(
         source_targets(totals)
         .withColumn("copies", F.floor(copies))
@@ -91,7 +95,7 @@ def mix_plan(docs: DataFrame, weight: Column | None = None) -> DataFrame:
         .withColumn("_sampled", F.col("target") - F.col("copies") * F.col("source_size")),
         "mix-targets",
     )
-    ranked = _with_plan(docs, plan).withColumn("_rank", _rank(F.col("doc_id"), _inclusion(weight)))
+    ranked = _with_plan(docs, plan).withColumn("_rank", _rank(F.col("doc_id"), _inclusion(*map(F.col, _CHANCE))))
     ranked = ranked.withColumn("_range", F.floor(F.col("_rank") * RANGES))
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(*_BEFORE)
     ranges = (
@@ -120,8 +124,9 @@ def mix_plan(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     )
 
 
-def _inclusion(weight: Column | None) -> Column:
-    return F.col("fraction") if weight is None else F.col("fraction") * weight
+def _inclusion(size: Column, fraction: Column, mean_size: Column) -> Column:
+    """The chance, or nearly so, of a document of ``size`` words to be in the sample."""
+    return fraction * F.sqrt(size / F.greatest(mean_size, F.lit(1.0)))
 
 
 def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -131,9 +136,9 @@ def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.drop("_plan_source")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, weight: Column | None = None) -> DataFrame:
+def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the plan's columns and ``copies``, how often the mix takes each document."""
-    rank = _rank(F.col("doc_id"), _inclusion(weight))
+    rank = _rank(F.col("doc_id"), _inclusion(*map(F.col, _CHANCE)))
     sampled = (rank <= F.col("sample_end")).cast("long")
     return _with_plan(docs, plan).withColumn("copies", F.col("copies") + sampled)
 
@@ -141,10 +146,11 @@ def with_copies(docs: DataFrame, plan: DataFrame, weight: Column | None = None)
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with its own columns only."""
     sized = docs.select("doc_id", "source", words_in(docs["text"]).alias("size"))
-    plan = mix_plan(stored(sized, "mix-sizes")).select("source", "fraction", "copies", "sample_end")
+    plan = mix_plan(stored(sized, "mix-sizes")).select("source", "fraction", "mean_size", "copies", "sample_end")
     keys = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in plan.columns])
     joined = docs.join(bounded_broadcast(keys), docs["source"].eqNullSafe(F.col("_mix_source")))
-    rank = _rank(docs["doc_id"], F.col("_mix_fraction"))
+    inclusion = _inclusion(words_in(docs["text"]), F.col("_mix_fraction"), F.col("_mix_mean_size"))
+    rank = _rank(docs["doc_id"], inclusion)
     copies = F.col("_mix_copies") + (rank <= F.col("_mix_sample_end")).cast("long")
     repeated = joined.withColumn("_mix_times", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
     return repeated.select(*[docs[c] for c in docs.columns])
