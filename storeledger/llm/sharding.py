@@ -120,7 +120,10 @@ def balanced_map(df: DataFrame, id_col: str, text_col: str, folder: str, shards:
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Add ``shard`` and ``virtual_slot`` to every document; nothing is shuffled but slot totals."""
+    """Add ``shard`` and ``virtual_slot`` to every document; nothing is shuffled but slot totals.
+
+    Columns of these names, as from an earlier sharding, are replaced.
+    """
     folder = scratch_folder(docs.sparkSession, "slot-map")
     store_map(docs.sparkSession, first_map(shards=shards), folder)
     slot_map = balanced_map(docs, "doc_id", "text", folder, shards)
