@@ -113,25 +113,29 @@ def _patterns(block) -> Patterns:
 
 
 def _scan(texts: pa.Array, blocks: list) -> pa.Array:
-    documents = [words_of(t) if t else [] for t in texts.cast(pa.binary()).to_pylist()]
+    """Search every text; the words of only one text are held at a time."""
+    encoded = texts.cast(pa.binary())
+    n_words = [0] * len(texts)
     marks: dict[int, bytearray] = {}
     items: dict[int, set[str]] = {}
-    for block in blocks:
-        patterns = _patterns(block)
-        for i, words in enumerate(documents):
-            for first, last, found in patterns.hits(words):
+    for block in blocks or [None]:
+        patterns = _patterns(block) if block else None
+        for i, text in enumerate(encoded):
+            words = words_of(text.as_py() or b"")
+            n_words[i] = len(words)
+            for first, last, found in patterns.hits(words) if patterns else ():
                 if i not in marks:
                     marks[i], items[i] = bytearray(len(words)), set()
                 marks[i][first : last + 1] = b"\1" * (last + 1 - first)
                 items[i].update(found)
     rows = [
         {
-            "n_words": len(words),
+            "n_words": n,
             "n_hit": sum(marks[i]) if i in marks else 0,
             "items": sorted(items.get(i, ())),
             "spans": _spans(texts[i].as_py(), marks[i]) if i in marks else [],
         }
-        for i, words in enumerate(documents)
+        for i, n in enumerate(n_words)
     ]
     return pa.array(rows, type=_ARROW)
 
