@@ -50,8 +50,11 @@ BLOCK_BYTES = 64_000_000
 GROUP = 32
 #: Bits of the filter that keeps texts from being shuffled for nothing; 16 MB, whatever the size of the corpus.
 FILTER_BITS = 2**27
-#: First tokens counted in one task, and packed at a time.
+#: First tokens counted in one task.
 COUNTED_TOKENS = 2_000_000
+#: First tokens packed at a time, and the documents that are added at once.
+PACKED_TOKENS = 500_000
+ADDED_DOCUMENTS = 1_000
 #: Times that classes with too few shared tokens are left out, each time among what the last one left.
 FILTERS = 3
 
@@ -301,11 +304,12 @@ def _meeting_tokens(classes: DataFrame, percent: int) -> DataFrame:
     def deal(batches):
         waiting, held = [], 0
         for batch in batches:
-            waiting.append(batch)
-            held += len(batch.column("first").flatten())
-            if held >= COUNTED_TOKENS:
-                yield pack(waiting)
-                waiting, held = [], 0
+            for start in range(0, batch.num_rows, ADDED_DOCUMENTS):
+                waiting.append(batch.slice(start, ADDED_DOCUMENTS))
+                held += len(waiting[-1].column("first").flatten())
+                if held >= PACKED_TOKENS:
+                    yield pack(waiting)
+                    waiting, held = [], 0
         if held:
             yield pack(waiting)
 
