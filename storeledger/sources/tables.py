@@ -1,6 +1,7 @@
 """Reading and writing the store tables as Parquet.
 
-Every table is one Parquet dataset ``<folder>/<name>.parquet``. Reads use the
+Every table is one Parquet dataset ``<folder>/<name>.parquet``. Rows that a stream
+adds to it lie beside it in ``<folder>/<name>_arrived`` and are read with it. Reads use the
 declared schema from :mod:`storeledger.sources.schemas`, so Spark prunes unread
 columns and pushes filters down to the scan.
 """
@@ -19,9 +20,22 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def arrivals_path(folder: str, name: str) -> str:
+    """Where a stream adds rows to a table; a file sink needs a folder of its own."""
+    return os.path.join(folder, f"{name}_arrived")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table with its declared schema, including rows that a stream has added."""
+    reader = spark.read.schema(SCHEMAS[name])
+    table = reader.parquet(table_path(folder, name))
+    arrived = arrivals_path(folder, name)
+    return table.unionByName(reader.parquet(arrived)) if _exists(spark, arrived) else table
 
 
 def load_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:

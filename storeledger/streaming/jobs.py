@@ -25,7 +25,7 @@ from storeledger.operators.baskets import lines_of
 from storeledger.operators.runtime import bounded_broadcast, scratch_folder
 from storeledger.operators.sequence import gapless_numbers, minute_bucket, running_sums_before
 from storeledger.sources.schemas import MONEY_SUM, SCHEMAS
-from storeledger.sources.tables import read_table, table_path
+from storeledger.sources.tables import arrivals_path, read_table, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -87,14 +87,17 @@ def stream_ingest_order_lines(
     spark: SparkSession, folder: str, out_dir: str | None = None, checkpoint_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append each new order line once to ``<out_dir>/order_details`` (file sink, exactly once)."""
+    """Append each new order line once to the order lines of ``out_dir``.
+
+    With a store's folder as ``out_dir``, all jobs on that store read the new lines, too.
+    """
     out_dir, checkpoint_dir = _folders(spark, "ingest-order-lines", out_dir, checkpoint_dir)
     lines = _distinct_events(spark, folder, max_files_per_trigger).select(
         "order_detail_id", "order_id", "product_id", "quantity", "subtotal"
     )
-    _run(lines.writeStream.format("parquet").option("path", f"{out_dir}/order_details").outputMode("append"),
-         checkpoint_dir)
-    return spark.read.schema(SCHEMAS["order_details"]).parquet(f"{out_dir}/order_details")
+    sink = arrivals_path(out_dir, "order_details")
+    _run(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint_dir)
+    return spark.read.schema(SCHEMAS["order_details"]).parquet(sink)
 
 
 def stream_stock_levels(

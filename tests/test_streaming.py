@@ -5,9 +5,12 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from storeledger.operators import baskets as basket_ops
+from storeledger.plans import reports
 from storeledger.plans.reference_sql import reference_sql
+from storeledger.sources.tables import read_table
 from storeledger.streaming import jobs
 from tests import brute
 from tests.compare import assert_same, canonical, duck, spark_rows
@@ -143,3 +146,17 @@ def test_stream_oversold_alerts_after_restart(spark, root, scratch, table):
     want = _alerts(events, stock)
     assert want
     assert sorted(map(tuple, result.collect())) == want
+
+
+def test_ingested_lines_count_in_reports(spark, root, scratch):
+    source = os.path.join(root, "sf0.001")
+    for name in ("products", "order_details", "line_events"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = {r.order_detail_id for r in read_table(spark, scratch, "order_details").collect()}
+    new = {r.order_detail_id for r in jobs.stream_ingest_order_lines(spark, scratch, out_dir=scratch).collect()}
+    jobs.stream_ingest_order_lines(spark, scratch, out_dir=scratch)  # a restart finds nothing new
+    lines = read_table(spark, scratch, "order_details").dropDuplicates(["order_detail_id"])
+    assert {r.order_detail_id for r in lines.collect()} == before | new
+    sold = lines.join(read_table(spark, scratch, "products"), "product_id").agg(F.sum("quantity")).first()[0]
+    report = reports.product_units_by_name(spark, scratch)
+    assert new and report.agg(F.sum("total_quantity")).first()[0] == sold
