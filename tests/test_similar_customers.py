@@ -3,7 +3,7 @@
 import os
 import random
 
-from storeledger.operators.similar_emails import similar_customers
+from storeledger.operators.similar_emails import _keyed_emails, similar_customers
 from storeledger.plans import quality
 
 
@@ -55,3 +55,27 @@ def test_edited_short_and_long_emails(spark):
     found = similar_customers(spark.createDataFrame(rows, "customer_id long, email string")).collect()
     assert set(map(tuple, found)) == _plain(rows)
     assert len(found) == len(set(found)) > 40
+
+
+def test_edits_around_the_at_sign_and_in_domains(spark):
+    """Made-up emails of few letters, so that names, domains and the place of the @ all differ by little."""
+    pick = random.Random(11)
+    texts = {"ab@bc.d", "abb@c.d", "a@b@c.d", "ab@c.d", "abcdefgh@i.j", "abcd@efgh.i.j", "a@bcdefgh@i.j", "abcdxefgh@i.j"}
+    for length in (1, 2, 4, 8, 9, 10, 11, 12, 13, 17):
+        base = "".join(pick.choice("abcd") for _ in range(length)) + pick.choice(["@ab.c", "@mail.ab.c", "@b.c"])
+        for _ in range(25):
+            text = list(base)
+            for _ in range(pick.randrange(4)):
+                at = pick.randrange(len(text))
+                text[at : at + pick.randrange(2)] = pick.choice(["", "a", "b", "@", "."])
+            texts.add("".join(text))
+    rows = list(enumerate(sorted(texts)))
+    found = similar_customers(spark.createDataFrame(rows, "customer_id long, email string")).collect()
+    assert set(map(tuple, found)) == _plain(rows)
+    assert len(found) == len(set(found)) > 300
+
+
+def test_keys_grow_with_the_length_of_an_email(spark):
+    """Two deletions from a whole email of 30 characters would leave more than 400 texts."""
+    emails = spark.range(50).selectExpr("concat(lpad(sha(string(id)), 18, '0'), '@example.org') AS text")
+    assert _keyed_emails(emails).count() < 50 * 40
