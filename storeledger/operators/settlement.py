@@ -2,8 +2,8 @@
 
 Whether a change is accepted depends on the stock that earlier changes of the same
 product left, and a lower quantity gives stock back, so running sums alone cannot
-decide. Changes are therefore settled in parts: ranges of change ids within a product.
-Every part is worked through in order by one task, from an entry state (stock, and
+decide. Changes are therefore settled in parts: all changes of a product, or ranges of
+their ids if there are many. Every part is worked through in order by one task, from an entry state (stock, and
 quantities of its lines) that follows from the decisions of the parts before it. These
 are assumed first and corrected in the next pass. Each pass settles at least one more
 part of a product, and mostly all of them, since a part's end rarely depends on its start.
@@ -11,6 +11,7 @@ part of a product, and mostly all of them, since a part's end rarely depends on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
@@ -32,17 +33,21 @@ _SETTLED = (
 )
 
 
-def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
-    """Accept each change of one part whose difference the stock covers."""
-    rows = rows.sort_values("change_id")
-    stock, quantities, accepted, left = int(rows["stock"].iat[0]), {}, [], []
-    for line, entry, wanted in zip(rows["order_detail_id"], rows["entry"], rows["new_quantity"]):
-        after = stock + quantities.get(line, entry) - wanted
-        accepted.append(after >= 0)
-        if after >= 0:
-            stock, quantities[line] = after, wanted
-        left.append(stock)
-    return rows.drop(columns=["entry", "stock"]).assign(accepted=accepted, stock_left=left)
+def _in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accept each change whose difference the stock covers. Parts come one after the other, each in order."""
+    part, stock, quantities = None, 0, {}
+    for rows in batches:
+        accepted, left = [], []
+        columns = ("product_id", "part", "order_detail_id", "entry", "new_quantity", "stock")
+        for product, number, line, entry, wanted, opening in zip(*[rows[c].tolist() for c in columns]):
+            if part != (product, number):
+                part, stock, quantities = (product, number), opening, {}
+            after = stock + quantities.get(line, entry) - wanted
+            accepted.append(after >= 0)
+            if after >= 0:
+                stock, quantities[line] = after, wanted
+            left.append(stock)
+        yield rows.drop(columns=["entry", "stock"]).assign(accepted=accepted, stock_left=left)
 
 
 def _with_entry_state(changes: DataFrame) -> DataFrame:
@@ -75,12 +80,17 @@ def settle_by_stock(changes: DataFrame, part_width: int = PART_WIDTH) -> DataFra
     ``changes``: ``change_id`` (unique), ``order_detail_id, product_id, new_quantity``,
     ``held`` (the line's quantity at first) and ``opening`` (the product's stock at first).
     """
-    active = changes.withColumn("part", id_bucket("change_id", part_width)).withColumn("assumed", F.lit(True))
+    # Only products with many changes are split: all others are settled at once, in a single part.
+    many = changes.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > part_width)
+    many = bounded_broadcast(materialize(many.select("product_id", F.lit(True).alias("_many"))))
+    part = F.when(F.col("_many"), id_bucket("change_id", part_width)).otherwise(F.lit(0).cast("long"))
+    active = changes.join(many, "product_id", "left").withColumn("part", part).withColumn("assumed", F.lit(True))
     columns = [field.split()[0] for field in _SETTLED.split(", ")]
     done = []
     while True:
-        parts = _with_entry_state(active).select(*columns[:-2], "entry", "stock").groupBy("product_id", "part")
-        judged = materialize(parts.applyInPandas(_in_order, _SETTLED))
+        parts = _with_entry_state(active).select(*columns[:-2], "entry", "stock").repartition("product_id", "part")
+        parts = parts.sortWithinPartitions("product_id", "part", "change_id")
+        judged = materialize(parts.mapInPandas(_in_order, _SETTLED))
         corrected = F.min(F.when(F.col("accepted") != F.col("assumed"), F.col("part")))
         unsettled = (
             judged.groupBy("product_id")

@@ -5,9 +5,10 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
-from storeledger.operators.settlement import settle_changes
+from storeledger.operators.settlement import _in_order, settle_changes
 from storeledger.plans import changes
 from storeledger.sources.tables import load_tables, read_table
 
@@ -110,3 +111,12 @@ def test_written_tables_keep_all_units(spark, root, scratch):
 
     before, after = units(folder), units(scratch)
     assert before and before == after
+
+
+def test_one_task_works_through_many_parts():
+    """Two products, of which the first goes on in the next batch."""
+    columns = ["change_id", "order_detail_id", "product_id", "new_quantity", "part", "entry", "stock"]
+    rows = [(1, 7, 1, 3, 0, 1, 2), (9, 7, 1, 4, 0, 1, 2), (2, 8, 2, 6, 0, 1, 5), (3, 8, 2, 7, 0, 1, 5)]
+    found = pd.concat(_in_order(pd.DataFrame(part, columns=columns) for part in (rows[:1], rows[1:])))
+    assert found["accepted"].tolist() == [True, False, True, False]
+    assert found["stock_left"].tolist() == [0, 0, 0, 0]
