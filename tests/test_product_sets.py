@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from storeledger.operators.product_sets import tree_tasks
 from storeledger.plans import reports
 
 
@@ -40,6 +41,11 @@ def test_more_orders_asked_for_than_there_are(spark, root):
     assert reports.frequent_product_sets(spark, os.path.join(root, "sf0.001"), min_orders=10**9).isEmpty()
 
 
+def test_more_baskets_are_shared_by_more_tasks():
+    assert tree_tasks(100, least=8) == 8
+    assert tree_tasks(10_000_000, least=8) == 10 * tree_tasks(1_000_000, least=8) == 400
+
+
 @pytest.mark.parametrize("as_of", ["2026-12-31", "2026-07-01"])
 def test_forecast_beats_the_month_before(spark, root, as_of):
     folder = os.path.join(root, "sf0.1")
