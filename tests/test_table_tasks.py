@@ -1,15 +1,18 @@
-"""Shuffles have more tasks for larger tables."""
+"""Shuffles have more tasks for larger tables, and no task grows with its table."""
 
 import pytest
 
-from storeledger.sources.tables import FILE_BYTES_PER_TASK, allow_tasks
+from storeledger.plans import reports
+from storeledger.sources import tables
+from storeledger.sources.tables import FILE_BYTES_PER_TASK, SCAN_BYTES_PER_TASK, SHUFFLE_BYTES_PER_TASK, allow_tasks
 
 TASKS, MERGED = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SCANNED = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture()
 def settings(spark):
-    before = {name: spark.conf.get(name) for name in (TASKS, MERGED)}
+    before = {name: spark.conf.get(name) for name in (TASKS, MERGED, SCANNED)}
     yield spark.conf
     for name, value in before.items():
         spark.conf.set(name, value)
@@ -24,3 +27,19 @@ def test_small_tables_change_no_setting(spark, settings):
     before = settings.get(TASKS), settings.get(MERGED)
     allow_tasks(spark, FILE_BYTES_PER_TASK)
     assert (settings.get(TASKS), settings.get(MERGED)) == before
+
+
+def test_tasks_stay_small_when_a_session_has_enough_of_them(spark, settings):
+    settings.set(TASKS, "200")
+    allow_tasks(spark, 100 * FILE_BYTES_PER_TASK)
+    assert settings.get(TASKS) == "200"
+    assert settings.get(MERGED) == str(SHUFFLE_BYTES_PER_TASK)
+    assert settings.get(SCANNED) == str(SCAN_BYTES_PER_TASK)
+
+
+@pytest.mark.parametrize("job", ["purchase_rollup_by_ids"])
+def test_jobs_bound_their_tasks_on_large_tables(spark, settings, root, monkeypatch, job):
+    settings.set(TASKS, "200")
+    monkeypatch.setattr(tables, "_size", lambda _, path: None if path.endswith("_arrived") else 100 * FILE_BYTES_PER_TASK)
+    getattr(reports, job)(spark, f"{root}/sf0.001")
+    assert settings.get(MERGED) == str(SHUFFLE_BYTES_PER_TASK)
