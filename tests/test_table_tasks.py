@@ -4,6 +4,7 @@ import pytest
 
 from storeledger.plans import reports
 from storeledger.sources import tables
+from storeledger.sources.schemas import SCHEMAS, STORE_TABLES
 from storeledger.sources.tables import FILE_BYTES_PER_TASK, SCAN_BYTES_PER_TASK, SHUFFLE_BYTES_PER_TASK, allow_tasks
 
 TASKS, MERGED = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -37,9 +38,17 @@ def test_tasks_stay_small_when_a_session_has_enough_of_them(spark, settings):
     assert settings.get(SCANNED) == str(SCAN_BYTES_PER_TASK)
 
 
-@pytest.mark.parametrize("job", ["purchase_rollup_by_ids"])
-def test_jobs_bound_their_tasks_on_large_tables(spark, settings, root, monkeypatch, job):
+JOBS = [
+    reports.purchase_rollup_by_ids,
+    reports.purchase_rollup,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_bound_their_tasks_on_large_tables(spark, settings, scratch, monkeypatch, job):
+    for name in (*STORE_TABLES, "quantity_changes", "removals"):
+        tables.write_table(spark.createDataFrame([], SCHEMAS[name]), scratch, name)
     settings.set(TASKS, "200")
     monkeypatch.setattr(tables, "_size", lambda _, path: None if path.endswith("_arrived") else 100 * FILE_BYTES_PER_TASK)
-    getattr(reports, job)(spark, f"{root}/sf0.001")
+    job(spark, scratch)
     assert settings.get(MERGED) == str(SHUFFLE_BYTES_PER_TASK)
