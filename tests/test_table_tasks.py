@@ -41,6 +41,7 @@ def test_tasks_stay_small_when_a_session_has_enough_of_them(spark, settings):
 JOBS = [
     reports.purchase_rollup_by_ids,
     reports.purchase_rollup,
+    reports.forecast_product_demand,
 ]
 
 
