@@ -42,6 +42,7 @@ JOBS = [
     reports.purchase_rollup_by_ids,
     reports.purchase_rollup,
     reports.forecast_product_demand,
+    reports.purchase_rollup_totals,
 ]
 
 
