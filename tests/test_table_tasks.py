@@ -43,6 +43,7 @@ JOBS = [
     reports.purchase_rollup,
     reports.forecast_product_demand,
     reports.purchase_rollup_totals,
+    reports.customer_order_history,
 ]
 
 
