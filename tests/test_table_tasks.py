@@ -2,7 +2,7 @@
 
 import pytest
 
-from storeledger.plans import reports
+from storeledger.plans import reports, rollup
 from storeledger.sources import tables
 from storeledger.sources.schemas import SCHEMAS, STORE_TABLES
 from storeledger.sources.tables import FILE_BYTES_PER_TASK, SCAN_BYTES_PER_TASK, SHUFFLE_BYTES_PER_TASK, allow_tasks
@@ -44,6 +44,7 @@ JOBS = [
     reports.forecast_product_demand,
     reports.purchase_rollup_totals,
     reports.customer_order_history,
+    rollup.refresh_purchase_rollup,
 ]
 
 
