@@ -45,6 +45,7 @@ JOBS = [
     reports.purchase_rollup_totals,
     reports.customer_order_history,
     rollup.refresh_purchase_rollup,
+    reports.customer_order_history_all,
 ]
 
 
