@@ -46,6 +46,7 @@ JOBS = [
     reports.customer_order_history,
     rollup.refresh_purchase_rollup,
     reports.customer_order_history_all,
+    reports.monthly_line_revenue_pivot,
 ]
 
 
