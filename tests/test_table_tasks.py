@@ -47,6 +47,7 @@ JOBS = [
     rollup.refresh_purchase_rollup,
     reports.customer_order_history_all,
     reports.monthly_line_revenue_pivot,
+    reports.monthly_sales_pivot,
 ]
 
 
