@@ -2,7 +2,7 @@
 
 import pytest
 
-from storeledger.plans import reports, rollup
+from storeledger.plans import changes, reports, rollup
 from storeledger.sources import tables
 from storeledger.sources.schemas import SCHEMAS, STORE_TABLES
 from storeledger.sources.tables import FILE_BYTES_PER_TASK, SCAN_BYTES_PER_TASK, SHUFFLE_BYTES_PER_TASK, allow_tasks
@@ -48,6 +48,7 @@ JOBS = [
     reports.customer_order_history_all,
     reports.monthly_line_revenue_pivot,
     reports.monthly_sales_pivot,
+    changes.recompute_order_totals,
 ]
 
 
