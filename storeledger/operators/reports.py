@@ -95,7 +95,8 @@ def order_history(
     if customer_id is None:
         named_heads = lookup(heads, named, "customer_id", spread_by="order_id").where("_known")
     else:
-        named_heads = heads.join(named, "customer_id")
+        # One name for all of a customer's orders, which would otherwise meet in one task.
+        named_heads = heads.join(F.broadcast(named), "customer_id")
     named_heads = unique_rows(named_heads, "purchase_orders")
     joined = items.join(named_heads, "order_id").join(catalogue, "product_id")
     cols = ["order_detail_id", "customer_name", "product_name", "order_date", "quantity"]

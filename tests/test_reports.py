@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from storeledger.operators.reports import order_history
 from storeledger.plans import reports
 from storeledger.plans.reference_sql import reference_sql
+from storeledger.sources.schemas import SCHEMAS
 from tests.compare import assert_same, duck
 
 REPORTS = [
@@ -58,3 +60,14 @@ def test_declared_clean_input_skips_deduplication(spark, root, scratch):
         finally:
             spark.conf.unset("storeledger.input.deduplicated")
         assert sorted(map(tuple, plain)) == sorted(map(tuple, declared)), name
+
+
+def test_orders_of_one_customer_stay_spread_over_tasks(spark, capsys):
+    frames = [spark.createDataFrame([], SCHEMAS[n]) for n in ("customers", "purchase_orders", "order_details", "products")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        order_history(*frames, customer_id=1).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [customer_id" in capsys.readouterr().out
